@@ -12,22 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapse.operators import payments as P
-from lapse.session import store_folder
-from lapse.sources.snapshots import FeatureStore
+from lapse.plans.families import TRAIN_CUTOFF, spine_users, stored_family
 from lapse.sources.tables import read_table
 
-# The reference's cutoffs: features for training as of the end of January 2017, for scoring
-# as of the end of February 2017.
-TRAIN_CUTOFF = dt.date(2017, 1, 31)
-SCORE_CUTOFF = dt.date(2017, 2, 28)
-
-SPINES = {"churn_train": TRAIN_CUTOFF, "churn_score": SCORE_CUTOFF}
-
-
-def spine_users(spark: SparkSession, data_dir: str, table: str = "churn_train") -> DataFrame:
-    """Distinct users of a labelled or scoring list."""
-    return read_table(spark, data_dir, table).select("msno").distinct()
-
 
 def _family_job(spark: SparkSession, data_dir: str, families, spine: str = "churn_train",
                 cutoff: dt.date = TRAIN_CUTOFF) -> DataFrame:
@@ -97,51 +84,17 @@ def date_gap_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return _family_job(spark, data_dir, [P.date_gap_stats()])
 
 
-def feature_store(spark: SparkSession) -> FeatureStore:
-    """The store under the session's shared folder."""
-    return FeatureStore(spark, store_folder(spark, "features"))
-
-
-def build_transaction_features(payments: DataFrame, spine: DataFrame, cutoff) -> DataFrame:
-    """The 54 payment-history features per spine user."""
-    return P.payment_features(spine, P.payment_events(payments, cutoff),
-                              P.transaction_feature_families(cutoff))
-
-
-def build_transaction_dynamics(payments: DataFrame, spine: DataFrame, cutoff) -> DataFrame:
-    """The 32 payment-sequence features per spine user (no zero-fill)."""
-    return P.payment_features(spine, P.payment_events(payments, cutoff),
-                              P.transaction_dynamics_families(cutoff))
-
-
-def stored_payment_family(spark: SparkSession, data_dir: str, family: str,
-                          spine: str = "churn_train", cutoff: dt.date | None = None,
-                          store: FeatureStore | None = None) -> DataFrame:
-    """A payment feature family for a spine, from the store, built and stored when absent."""
-    cutoff = cutoff or SPINES[spine]
-    builders = {"transaction_features": build_transaction_features,
-                "transaction_dynamics": build_transaction_dynamics}
-    store = store or feature_store(spark)
-
-    def build() -> DataFrame:
-        return builders[family](read_table(spark, data_dir, "payments"),
-                                spine_users(spark, data_dir, spine), cutoff)
-
-    rows, _ = store.get_or_build(family, cutoff, {"spine": spine, "source": data_dir}, build)
-    return rows
-
-
 def transaction_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 54 payment-history features of the training users, stored as a snapshot."""
-    return stored_payment_family(spark, data_dir, "transaction_features")
+    return stored_family(spark, data_dir, "transaction_features")
 
 
 def transaction_dynamics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 32 payment-sequence features of the training users, stored as a snapshot."""
-    return stored_payment_family(spark, data_dir, "transaction_dynamics")
+    return stored_family(spark, data_dir, "transaction_dynamics")
 
 
 def feature_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored transaction features of the training users with their cutoff."""
-    rows = stored_payment_family(spark, data_dir, "transaction_features")
+    rows = stored_family(spark, data_dir, "transaction_features")
     return rows.withColumn("cutoff", F.lit(TRAIN_CUTOFF))
