@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -37,15 +38,17 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for tables that jobs write (snapshots, exports, stream state).
 
     It is the folder named by ``spark.checkpoint.dir``, or the checkpoint folder set on the
-    context. There is no fallback to a machine-local folder: on a cluster every executor must
-    see the same path, so a missing setting is an error.
+    context. A single-machine session (``local`` master) without one gets a fresh folder under
+    the system's temporary folder; on a cluster every executor must see the same path, so a
+    missing setting there is an error.
     """
-    value = spark.conf.get(CHECKPOINT_CONF, None)
+    value = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not value:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                f"{CHECKPOINT_CONF} is not set; point it at a folder every executor can reach")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
         value = spark.sparkContext.getCheckpointDir()
-    if not value:
-        raise RuntimeError(
-            f"{CHECKPOINT_CONF} is not set; point it at a folder every executor can reach")
     return value.rstrip("/")
 
 
