@@ -28,3 +28,10 @@ def list_files(spark: SparkSession, folder: str, suffix: str = "") -> list[str]:
         return []
     return sorted(str(s.getPath().toString()) for s in fs.listStatus(jpath)
                   if s.isFile() and s.getPath().getName().endswith(suffix))
+
+
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Deletes a folder this run created itself (a staging copy); never call it on inputs."""
+    fs, jpath = _fs_path(spark, folder)
+    if fs.exists(jpath):
+        fs.delete(jpath, True)
