@@ -78,3 +78,25 @@ def test_backfill_stores_every_family_and_skips_on_rerun(spark, sf001):
     before = sorted(list_files(spark, folder, ".parquet"))
     ingest_jobs.feature_backfill(spark, sf001).collect()
     assert sorted(list_files(spark, folder, ".parquet")) == before
+
+
+def test_csv_sources_round_trip(spark, sf001, tmp_path):
+    from lapse.sources.schemas import MEMBERS
+    from lapse.sources.tables import read_indexed_csv
+    from pyspark.sql import functions as F
+    raw = spark.read.parquet(f"{sf001}/members.parquet")
+    # Plain CSV has no empty text distinct from a missing one.
+    members = raw.withColumn("gender", F.when(F.col("gender") != "", F.col("gender")))
+    plain = str(tmp_path / "members.csv")
+    members.write.option("header", True).option("ignoreLeadingWhiteSpace", False) \
+        .option("ignoreTrailingWhiteSpace", False).csv(plain)
+    back = read_declared(spark, plain, MEMBERS, fmt="csv")
+    assert back.exceptAll(members).count() == 0 and members.exceptAll(back).count() == 0
+    # A made-up export with a leading unnamed row-index column.
+    indexed = str(tmp_path / "indexed.csv")
+    members.select(F.monotonically_increasing_id().alias("_c0"), *members.columns).withColumnRenamed(
+        "_c0", " ").write.option("header", True).option("ignoreLeadingWhiteSpace", False) \
+        .option("ignoreTrailingWhiteSpace", False).csv(indexed)
+    got = read_indexed_csv(spark, indexed, MEMBERS)
+    assert got.columns == ["seq"] + [f.name for f in MEMBERS.fields]
+    assert got.drop("seq").exceptAll(members).count() == 0
