@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapse.functions.dates import as_date, date_key, parse_int_date
+from lapse.operators.quantiles import split_exact_medians
 from lapse.sources.schemas import USAGE_METRICS
 
 KEY = "msno"
@@ -52,6 +53,12 @@ def logs_in_range(logs: DataFrame, cutoff, windows) -> DataFrame:
     return complete_logs(raw).where(F.col("date").between(F.lit(lo), F.lit(hi)))
 
 
+# A user with more rows than this inside the windows' range is "heavy": its exact medians
+# come from split_exact_medians, which spreads one group over many tasks. Everyone else uses
+# Spark's median, whose buffer then holds at most this many values per group.
+HOT_ROWS = 200_000
+
+
 def _stat(stat: str, value: Column, approx_accuracy: int | None) -> Column:
     if stat == "mean":
         return F.avg(value)
@@ -64,24 +71,50 @@ def _stat(stat: str, value: Column, approx_accuracy: int | None) -> Column:
     return F.median(value)
 
 
+def _window_exprs(t: dt.date, windows, metrics):
+    """(column name, stat, metric, value-in-window expression) in output order."""
+    out = []
+    for name, a, b in windows:
+        inside = F.col("date").between(F.lit(t - dt.timedelta(days=a)), F.lit(t - dt.timedelta(days=b)))
+        for stat in STATS:
+            for m in metrics:
+                out.append((f"{name}_{stat}_{m}", stat, m, name, F.when(inside, F.col(m))))
+    return out
+
+
 def usage_window_stats(spine: DataFrame, logs: DataFrame, cutoff, windows,
-                       metrics=USAGE_METRICS, approx_accuracy: int | None = None) -> DataFrame:
+                       metrics=USAGE_METRICS, approx_accuracy: int | None = None,
+                       hot_rows: int = HOT_ROWS) -> DataFrame:
     """One row per spine user with ``<window>_<stat>_<metric>`` for mean, max, min and median.
 
     Values are NULL where the user has no row in the window; days without a row are absent,
     not zero. Medians are exact (middle pair averaged) unless ``approx_accuracy`` is given;
     then a mergeable quantile sketch with rank error about ``1 / approx_accuracy`` is used,
-    whose memory does not grow with a user's row count.
+    whose memory does not grow with a user's row count. Exact medians of users with more than
+    ``hot_rows`` rows in range are computed by value-range splitting instead of per group.
     """
     t = as_date(cutoff)
     rows = logs_in_range(logs, t, windows)
-    aggs, names = [], []
-    for name, a, b in windows:
-        inside = F.col("date").between(F.lit(t - dt.timedelta(days=a)), F.lit(t - dt.timedelta(days=b)))
-        for stat in STATS:
-            for m in metrics:
-                col = f"{name}_{stat}_{m}"
-                aggs.append(_stat(stat, F.when(inside, F.col(m)), approx_accuracy).alias(col))
-                names.append(col)
-    per_user = rows.groupBy(KEY).agg(*aggs)
+    exprs = _window_exprs(t, windows, metrics)
+    names = [e[0] for e in exprs]
+    if approx_accuracy:
+        per_user = rows.groupBy(KEY).agg(*[_stat(s, v, approx_accuracy).alias(n) for n, s, _, _, v in exprs])
+        return spine.select(KEY).join(per_user, KEY, "left").select(KEY, *names)
+    # Heavy users number at most (rows in range) / hot_rows, so the list is small by
+    # construction and is broadcast to filter the rows without a shuffle.
+    heavy_users = F.broadcast(rows.groupBy(KEY).agg(F.count("*").alias("_n"))
+                              .where(F.col("_n") > hot_rows).select(KEY))
+    light = rows.join(heavy_users, KEY, "left_anti")
+    heavy = rows.join(heavy_users, KEY, "left_semi")
+    light_stats = light.groupBy(KEY).agg(*[_stat(s, v, None).alias(n) for n, s, _, _, v in exprs])
+    plain = [(n, s, v) for n, s, _, _, v in exprs if s != "median"]
+    heavy_plain = heavy.groupBy(KEY).agg(*[_stat(s, v, None).alias(n) for n, s, v in plain])
+    median_parts = [(n, v) for n, s, _, _, v in exprs if s == "median"]
+    long = heavy.select(KEY, F.explode(F.array(*[
+        F.struct(F.lit(n).alias("_name"), v.alias("_v")) for n, v in median_parts])).alias("_e")
+    ).select(KEY, "_e._name", "_e._v")
+    medians = split_exact_medians(long, [KEY, "_name"], "_v", out="_median")
+    heavy_medians = medians.groupBy(KEY).pivot("_name", [n for n, _ in median_parts]).agg(F.first("_median"))
+    heavy_stats = heavy_plain.join(heavy_medians, KEY, "left").select(KEY, *names)
+    per_user = light_stats.select(KEY, *names).unionByName(heavy_stats)
     return spine.select(KEY).join(per_user, KEY, "left").select(KEY, *names)
