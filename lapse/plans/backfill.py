@@ -35,6 +35,42 @@ def _stage(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def store_missing(spark: SparkSession, data_dir: str, spine: str, cutoff: dt.date,
+                  families=FAMILIES, store: FeatureStore | None = None) -> None:
+    """Builds and stores those of ``families`` that the store lacks for the spine at the
+    cutoff, computing the payment families in one pass and the usage families in another."""
+    store = store or feature_store(spark)
+    _store_missing(spark, data_dir, spine, cutoff, families, store,
+                   read_table(spark, data_dir, "payments"), read_table(spark, data_dir, "user_logs"))
+
+
+def _store_missing(spark, data_dir, spine, cutoff, families, store, payments, logs) -> None:
+    params = family_params(data_dir, spine)
+    missing = [f for f in families if not store.has(f, cutoff, params)]
+    if not missing:
+        return
+    users = spine_users(spark, data_dir, spine)
+    pay_missing = [f for f in PAYMENT_FAMILIES if f in missing]
+    if pay_missing:
+        x1 = P.transaction_feature_families(cutoff)
+        x2 = P.transaction_dynamics_families(cutoff)
+        fused = P.payment_features(users, P.payment_events(payments, cutoff), x1 + x2)
+        staged = _stage(spark, fused, f"payments_{spine}")
+        n1 = 1 + sum(len(f.outputs) for f in x1)
+        cols = {"transaction_features": staged.columns[:n1],
+                "transaction_dynamics": ["msno"] + staged.columns[n1:]}
+        for fam in pay_missing:
+            store.write(staged.select(*cols[fam]), fam, cutoff, params)
+    use_missing = [f for f in USAGE_WINDOWS if f in missing]
+    if use_missing:
+        windows = tuple(w for f in use_missing for w in USAGE_WINDOWS[f])
+        staged = _stage(spark, U.usage_window_stats(users, logs, cutoff, windows), f"usage_{spine}")
+        for fam in use_missing:
+            names = {w[0] for w in USAGE_WINDOWS[fam]}
+            cols = ["msno"] + [c for c in staged.columns if any(c.startswith(n + "_") for n in names)]
+            store.write(staged.select(*cols), fam, cutoff, params)
+
+
 def backfill_families(spark: SparkSession, data_dir: str, spines: dict[str, dt.date],
                       store: FeatureStore | None = None) -> DataFrame:
     """Stores every missing family for each spine at its cutoff and returns, per family and
@@ -45,27 +81,7 @@ def backfill_families(spark: SparkSession, data_dir: str, spines: dict[str, dt.d
     summaries = []
     for spine, cutoff in spines.items():
         params = family_params(data_dir, spine)
-        missing = [f for f in FAMILIES if not store.has(f, cutoff, params)]
-        users = spine_users(spark, data_dir, spine)
-        pay_missing = [f for f in PAYMENT_FAMILIES if f in missing]
-        if pay_missing:
-            x1 = P.transaction_feature_families(cutoff)
-            x2 = P.transaction_dynamics_families(cutoff)
-            fused = P.payment_features(users, P.payment_events(payments, cutoff), x1 + x2)
-            staged = _stage(spark, fused, f"payments_{spine}")
-            n1 = 1 + sum(len(f.outputs) for f in x1)
-            cols = {"transaction_features": staged.columns[:n1],
-                    "transaction_dynamics": ["msno"] + staged.columns[n1:]}
-            for fam in pay_missing:
-                store.write(staged.select(*cols[fam]), fam, cutoff, params)
-        use_missing = [f for f in USAGE_WINDOWS if f in missing]
-        if use_missing:
-            windows = tuple(w for f in use_missing for w in USAGE_WINDOWS[f])
-            staged = _stage(spark, U.usage_window_stats(users, logs, cutoff, windows), f"usage_{spine}")
-            for fam in use_missing:
-                names = {w[0] for w in USAGE_WINDOWS[fam]}
-                cols = ["msno"] + [c for c in staged.columns if any(c.startswith(n + "_") for n in names)]
-                store.write(staged.select(*cols), fam, cutoff, params)
+        _store_missing(spark, data_dir, spine, cutoff, FAMILIES, store, payments, logs)
         for fam in FAMILIES:
             rows = store.read(fam, cutoff, params)
             summaries.append(rows.agg(F.count("*").alias("rows")).select(

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapse.operators import members as M
+from lapse.plans.backfill import store_missing
 from lapse.plans.families import SPINES, spine_users, stored_family
 from lapse.sources.tables import read_table
 
@@ -33,6 +34,7 @@ def feature_table(spark: SparkSession, data_dir: str, spine: str = "churn_train"
     """One row per spine user: the stored families (built when absent) joined on ``msno``,
     then the profile features (all 20 by default)."""
     cutoff = cutoff or SPINES[spine]
+    store_missing(spark, data_dir, spine, cutoff, families)
     out = spine_users(spark, data_dir, spine)
     for fam in families:
         out = out.join(stored_family(spark, data_dir, fam, spine, cutoff), "msno", "left")
@@ -51,3 +53,15 @@ def with_labels(spark: SparkSession, data_dir: str, table: DataFrame) -> DataFra
     labels = read_table(spark, data_dir, "churn_train").select("msno", "is_churn").distinct()
     return table.join(labels, "msno").select("msno", F.col("is_churn").cast("int").alias("is_churn"),
                                              *feature_columns(table))
+
+
+def training_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main model's input: per training user at 2017-01-31, the 54 payment-history, 56
+    monthly usage, 32 payment-sequence and 56 weekly usage features and the 20 profile
+    features."""
+    return feature_table(spark, data_dir, "churn_train")
+
+
+def scoring_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same table for the users to score, at 2017-02-28."""
+    return feature_table(spark, data_dir, "churn_score")

@@ -35,8 +35,9 @@ MEMBER_TENURE_SQL = f"""
 SELECT msno, CAST(DATE '2017-02-28' - {_d('registration_init_time')} AS INTEGER) AS tenure_days FROM members
 """
 
-MEMBER_FEATURES_SQL = f"""
-WITH spine AS (SELECT DISTINCT msno FROM churn_train),
+def member_features_sql(spine_table: str = "churn_train") -> str:
+    return f"""
+WITH spine AS (SELECT DISTINCT msno FROM {spine_table}),
 prof AS (
   SELECT msno AS p_msno, city, bd, CAST({_GENDER} AS INTEGER) AS gender, registered_via,
          registration_init_time, expiration_date, {_FLAGS}, {_PARTS}
@@ -44,3 +45,6 @@ prof AS (
 )
 SELECT s.msno, p.* EXCLUDE (p_msno) FROM spine s LEFT JOIN prof p ON p.p_msno = s.msno
 """
+
+
+MEMBER_FEATURES_SQL = member_features_sql()

@@ -1,8 +1,5 @@
 """Loads, extracts, user-disjoint layout and the family backfill."""
 
-import os
-import tempfile
-
 import pytest
 from pyspark.sql import functions as F
 

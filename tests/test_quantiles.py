@@ -2,11 +2,10 @@
 
 import statistics
 
-from pyspark.sql import functions as F
 
 from lapse.operators import usage as U
 from lapse.operators.quantiles import split_exact_medians
-from lapse.plans import usage_features, usage_features_sql
+from lapse.plans import usage_features_sql
 from lapse.plans.families import TRAIN_CUTOFF, spine_users
 from lapse.sources.tables import read_table
 from tests.helpers import assert_same_rows, duckdb_with_tables, same_rows

@@ -69,3 +69,14 @@ def test_approx_medians_are_close_in_rank(spark, sf001):
                 assert min(abs(r + 1 - n / 2) for r in ranks) <= 0.01 * n + 1, (msno, w, m)
                 checked += 1
     assert checked > 100
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_feature_tables_match_sql(spark, data_root, folder):
+    from lapse.plans import feature_table, feature_table_sql
+    data_dir = f"{data_root}/{folder}"
+    con = duckdb_with_tables(data_dir)
+    assert assert_same_rows(feature_table.training_feature_table(spark, data_dir), con,
+                            feature_table_sql.TRAINING_FEATURE_TABLE_SQL) > 0
+    assert assert_same_rows(feature_table.scoring_feature_table(spark, data_dir), con,
+                            feature_table_sql.SCORING_FEATURE_TABLE_SQL) > 0
