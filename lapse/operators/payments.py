@@ -56,34 +56,48 @@ def distinct_records(payments: DataFrame) -> DataFrame:
 
 
 def payment_events(payments: DataFrame, cutoff) -> DataFrame:
-    """The events the features see: as of the cutoff, each record once."""
-    return distinct_records(payments_as_of(payments, cutoff))
+    """The events the features see: typed rows as of the cutoff. Repeated records are
+    removed by ``payment_features`` on the way to each user's aggregate."""
+    return payments_as_of(payments, cutoff)
 
 
 def _order() -> Column:
     return F.struct(*[F.col(c) for c in ORDER])
 
 
-def _complete_row() -> Column:
-    cond = F.lit(True)
+def _row() -> Column:
+    """The whole event as one struct, so a neighbouring event can be carried as one value."""
+    return F.struct(*[F.col(c) for c in PAYMENT_COLUMNS])
+
+
+def _complete(row: Column) -> Column:
+    cond = row.isNotNull()
     for c in PAYMENT_COLUMNS:
-        cond = cond & F.col(c).isNotNull()
+        cond = cond & row[c].isNotNull()
     return cond
 
 
+def sequence_columns(columns: list[str], fields=FIELDS) -> list[Column]:
+    """The event's own columns plus what the sequence features need from its previous
+    (``_p1``) and second-previous (``_p2``) event of the same user, given as structs."""
+    p1, p2 = F.col("_p1"), F.col("_p2")
+    cols = [F.col(c) for c in columns]
+    cols += [p1.isNotNull().alias("has_prev"), p2.isNotNull().alias("has_prev2"),
+             _complete(_row()).alias("complete"),
+             F.when(p1.isNotNull(), _complete(p1)).alias("prev_complete"),
+             p1["transaction_date"].alias("prev_transaction_date"),
+             p1["membership_expire_date"].alias("prev_membership_expire_date")]
+    for f in fields:
+        cols += [p1[f].alias(f"prev_{f}"), p2[f].alias(f"prev2_{f}")]
+    return cols
+
+
 def with_sequence(events: DataFrame, fields=FIELDS) -> DataFrame:
     """Adds, per event, the previous and second-previous event of the same user."""
     w = Window.partitionBy(KEY).orderBy(*ORDER)
-    cols = [F.col(c) for c in events.columns]
-    cols += [F.lag("seq", 1).over(w).isNotNull().alias("has_prev"),
-             F.lag("seq", 2).over(w).isNotNull().alias("has_prev2"),
-             _complete_row().alias("complete"),
-             F.lag(_complete_row(), 1).over(w).alias("prev_complete"),
-             F.lag("transaction_date", 1).over(w).alias("prev_transaction_date"),
-             F.lag("membership_expire_date", 1).over(w).alias("prev_membership_expire_date")]
-    for f in fields:
-        cols += [F.lag(f, 1).over(w).alias(f"prev_{f}"), F.lag(f, 2).over(w).alias(f"prev2_{f}")]
-    return events.select(*cols)
+    lagged = events.select(*events.columns, F.lag(_row(), 1).over(w).alias("_p1"),
+                           F.lag(_row(), 2).over(w).alias("_p2"))
+    return lagged.select(*sequence_columns(events.columns, fields))
 
 
 @dataclass
@@ -295,16 +309,71 @@ def date_gap_stats(date_cols=GAP_COLUMNS) -> Family:
     return Family("date_gap_stats", aggs, outputs, needs_sequence=True)
 
 
-def payment_features(spine: DataFrame, events: DataFrame, families: list[Family]) -> DataFrame:
+# A user with more events than this is "heavy": its sequence is cut into ordered chunks so
+# that no single task holds it. Heavy users number at most (events / HOT_EVENTS).
+HOT_EVENTS = 1_000_000
+
+
+def chunked_sequence(events: DataFrame, chunks: int | None = None, fields=FIELDS) -> DataFrame:
+    """``with_sequence`` for users too large for one task: events are range-partitioned on
+    ``(msno, transaction_date, seq)``, so a user's events form ordered chunks spread over many
+    tasks; lags come from inside each chunk, and the first two events of every chunk take
+    their predecessors from a per-chunk summary (first two and last two events), which holds
+    one row per chunk."""
+    chunks = chunks or int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = events.repartitionByRange(chunks, KEY, *ORDER).withColumn("_chunk", F.spark_partition_id())
+    w = Window.partitionBy(KEY, "_chunk").orderBy(*ORDER)
+    inner = ranged.select(*PAYMENT_COLUMNS, "_chunk", _row().alias("_self"),
+                          F.row_number().over(w).alias("_rn"),
+                          F.count("*").over(Window.partitionBy(KEY, "_chunk")).alias("_n"),
+                          F.lag(_row(), 1).over(w).alias("_p1"), F.lag(_row(), 2).over(w).alias("_p2"))
+    summary = inner.groupBy(KEY, "_chunk").agg(
+        F.max("_n").alias("_n"),
+        F.first(F.when(F.col("_rn") == 1, F.col("_self")), True).alias("_first"),
+        F.first(F.when(F.col("_rn") == 2, F.col("_self")), True).alias("_second"),
+        F.first(F.when(F.col("_rn") == F.col("_n"), F.col("_self")), True).alias("_last"),
+        F.first(F.when(F.col("_rn") == F.col("_n") - 1, F.col("_self")), True).alias("_second_last"))
+    cw = Window.partitionBy(KEY).orderBy("_chunk")
+    tails = summary.select(
+        "_first", "_second", F.lag("_last", 1).over(cw).alias("_prev_last"),
+        F.when(F.lag("_n", 1).over(cw) >= 2, F.lag("_second_last", 1).over(cw))
+        .otherwise(F.lag("_last", 2).over(cw)).alias("_prev_second"))
+    first = tails.select(*[F.col("_first")[c].alias(c) for c in PAYMENT_COLUMNS],
+                         F.col("_prev_last").alias("_p1"), F.col("_prev_second").alias("_p2"))
+    second = tails.where(F.col("_second").isNotNull()).select(
+        *[F.col("_second")[c].alias(c) for c in PAYMENT_COLUMNS],
+        F.col("_first").alias("_p1"), F.col("_prev_last").alias("_p2"))
+    body = inner.where(F.col("_rn") > 2).select(*PAYMENT_COLUMNS, "_p1", "_p2")
+    rows = body.unionByName(first).unionByName(second)
+    return rows.select(*sequence_columns(list(PAYMENT_COLUMNS), fields))
+
+
+def payment_features(spine: DataFrame, events: DataFrame, families: list[Family],
+                     hot_events: int = HOT_EVENTS) -> DataFrame:
     """One row per spine user with the outputs of ``families`` over that user's events.
 
-    ``spine`` holds distinct ``msno``; ``events`` comes from ``payment_events``.
+    ``spine`` holds distinct ``msno``; ``events`` comes from ``payment_events`` (repeated
+    records included; each record counts once). Without sequence features, records are
+    de-duplicated on ``(msno, seq)`` and aggregated with map-side partial aggregation, so no
+    user is ever gathered in one task. With them, ordinary users are hash-partitioned on
+    ``msno`` once (de-duplication, window and aggregate share that exchange) and users above
+    ``hot_events`` events go through ``chunked_sequence``.
     """
     aggs: dict[str, Column] = {}
     for fam in families:
         aggs.update(fam.aggs)
-    rows = with_sequence(events) if any(f.needs_sequence for f in families) else events
-    per_user = rows.groupBy(KEY).agg(*[e.alias(f"a_{n}") for n, e in aggs.items()])
+    exprs = [e.alias(f"a_{n}") for n, e in aggs.items()]
+    if not any(f.needs_sequence for f in families):
+        per_user = events.dropDuplicates([KEY, "seq"]).groupBy(KEY).agg(*exprs)
+    else:
+        # Bounded by (events / hot_events) users, so safe to broadcast.
+        heavy = F.broadcast(events.groupBy(KEY).agg(F.count("*").alias("_events"))
+                            .where(F.col("_events") > hot_events).select(KEY))
+        light = distinct_records(events.join(heavy, KEY, "left_anti"))
+        light_users = with_sequence(light).groupBy(KEY).agg(*exprs)
+        heavy_rows = events.join(heavy, KEY, "left_semi").dropDuplicates([KEY, "seq"])
+        heavy_users = chunked_sequence(heavy_rows).groupBy(KEY).agg(*exprs)
+        per_user = light_users.unionByName(heavy_users)
     joined = spine.select(KEY).join(per_user, KEY, "left")
     return joined.select(KEY, *[o for fam in families for o in fam.outputs])
 
