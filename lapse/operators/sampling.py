@@ -49,7 +49,8 @@ def exact_positions(df: DataFrame, group_cols: list[str], hash_col: str, tie_col
     offsets = counts.select(*group_cols, "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     inside = Window.partitionBy(*group_cols, "_bucket").orderBy(hash_col, *tie_cols)
     ranked = rows.withColumn("_inner", F.row_number().over(inside) - 1)
-    return (ranked.join(offsets, [*group_cols, "_bucket"])
+    # At most 2 ** RANK_BUCKET_BITS offsets per group, so the table is small by construction.
+    return (ranked.join(F.broadcast(offsets), [*group_cols, "_bucket"])
             .withColumn(out, F.col("_offset") + F.col("_inner"))
             .drop("_bucket", "_offset", "_inner"))
 
