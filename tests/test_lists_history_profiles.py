@@ -63,3 +63,30 @@ def test_density_integrates_to_about_one(spark, sf001):
         area = sum((x1 - x0) * (d0 + d1) / 2 for (x0, d0), (x1, d1) in zip(pts, pts[1:]))
         if key[0] == "tenure_days":
             assert 0.5 < area < 1.05, (key, area)
+
+
+def test_density_matches_brute_force_kernel(spark, sf001):
+    import math
+    from lapse.plans.profiling_jobs import _profile_long
+    long = [(r.column_name, r.is_churn, r.value) for r in _profile_long(spark, sf001).collect()]
+    got = {(r.column_name, r.is_churn, r.point): (r.x, r.density)
+           for r in profiling_jobs.density_by_label(spark, sf001).collect()}
+    by_col = {}
+    for c, y, v in long:
+        by_col.setdefault(c, {}).setdefault(y, []).append(v)
+    for c, classes in by_col.items():
+        values = [v for vs in classes.values() for v in vs]
+        lo, hi = min(values), max(values)
+        for y, vs in classes.items():
+            n = len(vs)
+            mean = sum(vs) / n
+            sd = math.sqrt(sum((v - mean) ** 2 for v in vs) / (n - 1)) if n > 1 else 0.0
+            h = n ** -0.2 * sd
+            for i in (0, 17, 40, 63):
+                x, density = got[(c, y, i)]
+                assert math.isclose(x, lo + i * (hi - lo) / 63, rel_tol=1e-9, abs_tol=1e-9)
+                if h == 0:
+                    assert density is None
+                    continue
+                expected = sum(math.exp(-0.5 * ((x - v) / h) ** 2) for v in vs) / (n * h * math.sqrt(2 * math.pi))
+                assert math.isclose(density, expected, rel_tol=1e-6, abs_tol=1e-12)

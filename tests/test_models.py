@@ -117,3 +117,35 @@ def test_cold_start_scores_profile_only_users(spark, sf001):
     expected = scoring_cohorts(spark, sf001).where("cohort = 'profile_only'").select("msno")
     assert scores.count() == expected.count() == scores.join(expected, "msno").count()
     assert scores.where("score < 0 or score > 1 or score is null").count() == 0
+
+
+def _scores_laws(spark, sf001, scores):
+    from lapse.plans.cohort_jobs import scoring_cohorts
+    users = spark.read.parquet(f"{sf001}/churn_score.parquet")
+    assert scores.count() == users.count() == scores.select("msno").distinct().count()
+    assert scores.join(users, "msno", "left_anti").count() == 0
+    assert scores.where((F.col("is_churn") < 0) | (F.col("is_churn") > 1) | F.col("is_churn").isNull()).count() == 0
+    unknown = scoring_cohorts(spark, sf001).where("cohort = 'unknown'").join(scores, "msno")
+    assert unknown.where("is_churn <> 0.5").count() == 0
+
+
+def test_alt_scores_cover_every_user_and_beat_the_prior(spark, sf001):
+    _scores_laws(spark, sf001, model_jobs.alt_churn_scores(spark, sf001))
+    model = model_jobs.main_model(spark, sf001, "alt")
+    held = [(r.is_churn, r.score) for r in ML.score(model.fit.model, model.valid_rows).collect()]
+    share = model.fit_rows.agg(F.avg("label")).first()[0]
+    assert _log_loss(held) < _log_loss([(y, share) for y, _ in held])
+
+
+def test_bagged_scores_average_the_bag_models(spark, sf001):
+    scores = model_jobs.bagged_churn_scores(spark, sf001)
+    _scores_laws(spark, sf001, scores)
+    models, features, valid = model_jobs.bagged_models(spark, sf001)
+    assert len(models) == 2
+    rows = valid.select("msno", "features").limit(20)
+    averaged = {r.msno: r.score for r in model_jobs.averaged_scores(models, rows).collect()}
+    from pyspark.ml.functions import vector_to_array
+    each = [{r.msno: r.p for r in m.transform(rows).select("msno", vector_to_array("probability")[1].alias("p")).collect()}
+            for m in models]
+    for msno, score in averaged.items():
+        assert math.isclose(score, (each[0][msno] + each[1][msno]) / 2, rel_tol=1e-12)
