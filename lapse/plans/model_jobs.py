@@ -110,12 +110,16 @@ def _scores_by_cohort(spark: SparkSession, data_dir: str, history: DataFrame, co
                              {C.HISTORY: history, C.PROFILE_ONLY: cold, C.UNKNOWN: 0.5})
 
 
-def _emit(spark: SparkSession, job: str, scored: DataFrame, name: str) -> DataFrame:
+def _emit(spark: SparkSession, data_dir: str, job: str, scored: DataFrame, name: str) -> DataFrame:
+    """Writes the submission file, then reports the score summary per cohort from the
+    written file, so the scores are computed once."""
     folder = run_folder(spark, job)
-    summary = S.score_summary(scored)
+    written = write_predictions(spark, scored.select("msno", F.col("score").alias("is_churn")),
+                                f"{folder}/{name}")
+    summary = S.score_summary(written.join(scoring_cohorts(spark, data_dir), "msno"), score="is_churn")
     for r in summary.collect():
         log.info("%s %s: %s", job, r["cohort"], r.asDict())
-    return write_predictions(spark, scored.select("msno", F.col("score").alias("is_churn")), f"{folder}/{name}")
+    return written
 
 
 def churn_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,7 +127,7 @@ def churn_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = main_model(spark, data_dir, "main")
     scored = _scores_by_cohort(spark, data_dir, history_scores(spark, data_dir, "main"),
                                cold_start_scores(spark, data_dir, "cold", PROFILE_17))
-    out = _emit(spark, "churn_scores", scored,
+    out = _emit(spark, data_dir, "churn_scores", scored,
                 f"main_{len(model.features)}f_{model.fit.best_round}r_rate0.05_depth10")
     importance_file(spark, data_dir, "main")
     return out
@@ -134,7 +138,7 @@ def alt_churn_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = main_model(spark, data_dir, "alt")
     scored = _scores_by_cohort(spark, data_dir, history_scores(spark, data_dir, "alt"),
                                cold_start_scores(spark, data_dir, "alt_cold", PROFILE_17))
-    return _emit(spark, "alt_churn_scores", scored,
+    return _emit(spark, data_dir, "alt_churn_scores", scored,
                  f"alt_{len(model.features)}f_{model.fit.best_round}r_rate0.02_depth7")
 
 
@@ -212,7 +216,7 @@ def bagged_churn_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     history = averaged_scores(models, rows)
     scored = _scores_by_cohort(spark, data_dir, history,
                                cold_start_scores(spark, data_dir, "bagged_cold", PROFILE_6))
-    return _emit(spark, "bagged_churn_scores", scored, f"bagged_{len(features)}f_2x150r_rate0.02_depth7")
+    return _emit(spark, data_dir, "bagged_churn_scores", scored, f"bagged_{len(features)}f_2x150r_rate0.02_depth7")
 
 
 def averaged_scores(models, rows: DataFrame) -> DataFrame:
