@@ -21,7 +21,7 @@ LABEL = "is_churn"
 
 @dataclass(frozen=True)
 class Preset:
-    """Learner settings. ``min_child_weight`` is a Hessian sum in the original learner; with
+    """Learner settings. ``min_child_weight`` is a Hessian sum in XGBoost-style learners; with
     logistic loss each row adds at most 0.25, so it maps to about four times as many rows per
     leaf. ``col_sample`` is drawn per split here rather than per tree."""
 

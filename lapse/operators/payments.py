@@ -19,7 +19,7 @@ from lapse.functions.dates import as_date, date_key, days_before, is_month_end,
 
 KEY = "msno"
 
-# The payment fields the reference summarises, in its order.
+# The payment fields the features summarise, in feature-column order.
 FIELDS = ("payment_method_id", "payment_plan_days", "plan_list_price", "actual_amount_paid")
 
 # Same-day events are ordered by the source record number, never by file order.
@@ -141,8 +141,8 @@ def plan_days_stats() -> Family:
 
 
 def field_max_and_mode(fields=FIELDS, with_mode: bool = False) -> Family:
-    """``max_count_<f>``: the largest value of each field (the reference's naming, not a
-    count). With ``with_mode``, ``mode_<f>`` is the most frequent value, lowest on ties."""
+    """``max_count_<f>``: the largest value of each field (the established feature name,
+    not a count). With ``with_mode``, ``mode_<f>`` is the most frequent value, lowest on ties."""
     aggs = {f"max_count_{f}": F.max(f) for f in fields}
     if with_mode:
         aggs.update({f"mode_{f}": F.mode(f, True) for f in fields})
@@ -265,7 +265,7 @@ def price_agreement(zero_fill: bool = False) -> Family:
     """Events that paid exactly the list price, the others, and the share of each.
 
     A zero count is NULL and the shares are NULL unless both counts are non-zero (the
-    reference's behaviour); ``zero_fill`` gives 0 counts and true shares instead.
+    established definition); ``zero_fill`` gives 0 counts and true shares instead.
     """
     aggs = {"plan_actual_equal": F.count_if(same(F.col("plan_list_price"), F.col("actual_amount_paid"))),
             "plan_actual_noequal": F.count_if(differs(F.col("plan_list_price"), F.col("actual_amount_paid")))}

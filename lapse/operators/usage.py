@@ -20,7 +20,7 @@ from lapse.sources.schemas import USAGE_METRICS
 
 KEY = "msno"
 
-# The reference's windows in days before the cutoff: the last month and the one before it,
+# The standard windows in days before the cutoff: the last month and the one before it,
 # the last week and the one before it, and two 336-day spans about one and two years back.
 MONTH_WINDOWS = (("last_1_month", 30, 0), ("last_2_month", 60, 30))
 WEEK_WINDOWS = (("last_1_week", 7, 0), ("last_2_week", 14, 7))

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the user-list jobs."""
+"""Check SQL (DuckDB dialect) for the user-list jobs."""
 
 _COHORTS = """
 WITH hist_train AS (

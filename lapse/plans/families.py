@@ -18,7 +18,7 @@ from lapse.session import store_folder
 from lapse.sources.snapshots import FeatureStore
 from lapse.sources.tables import read_table
 
-# The reference's cutoffs: features for training as of the end of January 2017, for scoring
+# The standard cutoffs: features for training as of the end of January 2017, for scoring
 # as of the end of February 2017.
 TRAIN_CUTOFF = dt.date(2017, 1, 31)
 SCORE_CUTOFF = dt.date(2017, 2, 28)

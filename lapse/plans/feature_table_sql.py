@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the wide feature tables: the per-family statements
+"""Check SQL (DuckDB dialect) for the wide feature tables: the per-family statements
 joined on ``msno``."""
 
 from lapse.plans.member_features_sql import member_features_sql

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the drill-down jobs."""
+"""Check SQL (DuckDB dialect) for the drill-down jobs."""
 
 _CANCELLED = "SELECT DISTINCT msno FROM payments WHERE is_cancel = 1"
 

@@ -11,7 +11,7 @@ from lapse.session import run_folder
 from lapse.sources import ingest, sinks
 from lapse.sources.tables import read_table
 
-# Rows per written file when extracting usage logs (the reference used 150 million).
+# Rows per written file when extracting usage logs; full-size extracts use 150,000,000.
 EXTRACT_MAX_ROWS = 100_000
 
 # User-disjoint parts of the payment table.

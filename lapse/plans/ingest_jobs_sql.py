@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the load and extract jobs."""
+"""Check SQL (DuckDB dialect) for the load and extract jobs."""
 
 
 def _d(col: str) -> str:

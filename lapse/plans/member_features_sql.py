@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the member-profile jobs."""
+"""Check SQL (DuckDB dialect) for the member-profile jobs."""
 
 
 def _d(col: str) -> str:

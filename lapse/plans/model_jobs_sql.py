@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the model-input jobs that have a fixed result."""
+"""Check SQL (DuckDB dialect) for the model-input jobs that have a fixed result."""
 
 from lapse.plans.member_features_sql import MEMBER_FEATURES_SQL
 from lapse.plans.payment_features_sql import TRANSACTION_FEATURE_COLUMNS, TRANSACTION_FEATURES_SQL

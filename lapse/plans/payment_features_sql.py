@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the payment-history feature jobs.
+"""Check SQL (DuckDB dialect) for the payment-history feature jobs.
 
 Each statement reads the raw tables registered as views under their own names and restates
 a job's result by brute force: consecutive events are found by a self-join on row numbers,

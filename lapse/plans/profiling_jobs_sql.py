@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the profiling jobs."""
+"""Check SQL (DuckDB dialect) for the profiling jobs."""
 
 _TABLES = ("payments", "user_logs", "members", "churn_train", "churn_score")
 _NCOLS = {"payments": 10, "user_logs": 9, "members": 7, "churn_train": 2, "churn_score": 2}

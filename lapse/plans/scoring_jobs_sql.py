@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the scoring jobs."""
+"""Check SQL (DuckDB dialect) for the scoring jobs."""
 
 _BASELINE = """
 baseline AS (

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the streaming jobs' final result."""
+"""Check SQL (DuckDB dialect) for the streaming jobs' final result."""
 
 STREAM_TRANSACTION_COUNTS_SQL = """
 WITH r AS (SELECT DISTINCT * FROM payments)

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the usage-window jobs."""
+"""Check SQL (DuckDB dialect) for the usage-window jobs."""
 
 METRICS = ("num_25", "num_50", "num_75", "num_985", "num_100", "num_unq", "total_secs")
 STATS = (("mean", "AVG"), ("max", "MAX"), ("min", "MIN"), ("median", "MEDIAN"))
