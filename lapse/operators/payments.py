@@ -355,9 +355,10 @@ def payment_features(spine: DataFrame, events: DataFrame, families: list[Family]
     ``spine`` holds distinct ``msno``; ``events`` comes from ``payment_events`` (repeated
     records included; each record counts once). Without sequence features, records are
     de-duplicated on ``(msno, seq)`` and aggregated with map-side partial aggregation, so no
-    user is ever gathered in one task. With them, ordinary users are hash-partitioned on
-    ``msno`` once (de-duplication, window and aggregate share that exchange) and users above
-    ``hot_events`` events go through ``chunked_sequence``.
+    user is ever gathered in one task. With them, one cheap per-user count first looks for
+    users above ``hot_events`` events; ordinary users are hash-partitioned on ``msno`` once
+    (de-duplication, window and aggregate share that exchange), and heavy users, if any, go
+    through ``chunked_sequence``.
     """
     aggs: dict[str, Column] = {}
     for fam in families:
@@ -366,14 +367,18 @@ def payment_features(spine: DataFrame, events: DataFrame, families: list[Family]
     if not any(f.needs_sequence for f in families):
         per_user = events.dropDuplicates([KEY, "seq"]).groupBy(KEY).agg(*exprs)
     else:
-        # Bounded by (events / hot_events) users, so safe to broadcast.
-        heavy = F.broadcast(events.groupBy(KEY).agg(F.count("*").alias("_events"))
-                            .where(F.col("_events") > hot_events).select(KEY))
-        light = distinct_records(events.join(heavy, KEY, "left_anti"))
-        light_users = with_sequence(light).groupBy(KEY).agg(*exprs)
-        heavy_rows = events.join(heavy, KEY, "left_semi").dropDuplicates([KEY, "seq"])
-        heavy_users = chunked_sequence(heavy_rows).groupBy(KEY).agg(*exprs)
-        per_user = light_users.unionByName(heavy_users)
+        heavy = (events.groupBy(KEY).agg(F.count("*").alias("_events"))
+                 .where(F.col("_events") > hot_events).select(KEY))
+        if heavy.isEmpty():
+            per_user = with_sequence(distinct_records(events)).groupBy(KEY).agg(*exprs)
+        else:
+            # Bounded by (events / hot_events) users, so safe to broadcast.
+            heavy = F.broadcast(heavy)
+            light = distinct_records(events.join(heavy, KEY, "left_anti"))
+            light_users = with_sequence(light).groupBy(KEY).agg(*exprs)
+            heavy_rows = events.join(heavy, KEY, "left_semi").dropDuplicates([KEY, "seq"])
+            heavy_users = chunked_sequence(heavy_rows).groupBy(KEY).agg(*exprs)
+            per_user = light_users.unionByName(heavy_users)
     joined = spine.select(KEY).join(per_user, KEY, "left")
     return joined.select(KEY, *[o for fam in families for o in fam.outputs])
 

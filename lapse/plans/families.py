@@ -25,6 +25,10 @@ SCORE_CUTOFF = dt.date(2017, 2, 28)
 
 SPINES = {"churn_train": TRAIN_CUTOFF, "churn_score": SCORE_CUTOFF}
 
+# Part of every snapshot key: raise it whenever a family's definition changes, so stored
+# snapshots of an earlier definition are never returned.
+FEATURE_VERSION = 2
+
 
 def spine_users(spark: SparkSession, data_dir: str, table: str = "churn_train") -> DataFrame:
     """Distinct users of a labelled or scoring list."""
@@ -64,7 +68,7 @@ def feature_store(spark: SparkSession) -> FeatureStore:
 
 
 def family_params(data_dir: str, spine: str) -> dict:
-    return {"spine": spine, "source": data_dir}
+    return {"spine": spine, "source": data_dir, "version": FEATURE_VERSION}
 
 
 def stored_family(spark: SparkSession, data_dir: str, family: str, spine: str = "churn_train",

@@ -10,6 +10,9 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
+# Optional root of the feature store; by default it lives under the shared folder.
+STORE_CONF = "spark.lapse.storeDir"
+
 
 def build_session(master: str = "local[*]", app_name: str = "lapse", shuffle_partitions: int = 8,
                   extra: dict | None = None) -> SparkSession:
@@ -74,5 +77,7 @@ def run_folder(spark: SparkSession, job: str) -> str:
 
 
 def store_folder(spark: SparkSession, name: str) -> str:
-    """A stable folder under the shared folder, reused across runs (the feature store)."""
-    return f"{shared_dir(spark)}/lapse/{name}"
+    """A stable folder reused across runs (the feature store): under ``spark.lapse.storeDir``
+    when the session sets it, else under the shared folder."""
+    root = spark.conf.get(STORE_CONF, None)
+    return f"{root.rstrip('/')}/{name}" if root else f"{shared_dir(spark)}/lapse/{name}"
