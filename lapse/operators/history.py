@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lapse.functions.dates import as_date, date_key, parse_int_date
 from lapse.operators.payments import PAYMENT_COLUMNS, typed_payments
+from lapse.operators.quantiles import ordered_positions
 
 KEY = "msno"
 EXPORT_ORDER = ("msno", "transaction_date", "seq")
@@ -73,8 +74,11 @@ def max_by_date(payments: DataFrame) -> DataFrame:
 
 
 def user_history(payments: DataFrame, users: DataFrame) -> DataFrame:
-    """Every record of the given users once, dates typed, numbered in event order per user."""
-    rows = typed_payments(payments.join(users.select(KEY), KEY, "left_semi")).dropDuplicates(["seq"])
-    w = Window.partitionBy(KEY).orderBy("transaction_date", "seq")
-    return rows.select(F.row_number().over(w).cast("int").alias("pos"), *PAYMENT_COLUMNS)
+    """Every record of the given users once, dates typed, numbered in event order per user.
 
+    Positions come from ``ordered_positions``, so even a user with a large share of all
+    payments is numbered across many tasks.
+    """
+    rows = typed_payments(payments.join(users.select(KEY), KEY, "left_semi")).dropDuplicates(["seq"])
+    numbered = ordered_positions(rows, [KEY], ["transaction_date", "seq"])
+    return numbered.select("pos", *PAYMENT_COLUMNS)

@@ -1,4 +1,4 @@
-"""Exact medians that stay exact when one group holds a large share of all rows.
+"""Exact medians and positions that stay exact when one group holds a large share of all rows.
 
 Spark's ``median`` keeps every distinct value of a group in one aggregation buffer, so a
 single huge group with continuous values lands in one task's memory. Here the work is spread
@@ -51,3 +51,26 @@ def split_exact_medians(rows: DataFrame, group_cols: list[str], value: str,
     return middle.groupBy(*group_cols).agg(
         ((F.max(F.when(holds_k1, F.col(value))) + F.max(F.when(holds_k2, F.col(value)))) / 2)
         .cast("double").alias(out))
+
+
+def ordered_positions(rows: DataFrame, group_cols: list[str], order_cols: list[str],
+                      partitions: int | None = None, out: str = "pos") -> DataFrame:
+    """1-based position of each row within ``group_cols`` in the order of ``order_cols``
+    (which must not tie inside a group).
+
+    Rows are range-partitioned on the group and order columns, so a large group spans many
+    tasks; each row's position is its number inside its partition plus the count of the
+    group's rows in earlier partitions (one small row per group and partition).
+    """
+    spark = rows.sparkSession
+    partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = rows.repartitionByRange(partitions, *group_cols, *order_cols).withColumn(
+        "_pid", F.spark_partition_id())
+    per_part = ranged.groupBy(*group_cols, "_pid").agg(F.count("*").alias("_pc"))
+    before = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_part.select(*group_cols, "_pid", F.coalesce(F.sum("_pc").over(before), F.lit(0)).alias("_off"))
+    local = Window.partitionBy("_pid", *group_cols).orderBy(*order_cols)
+    return (ranged.withColumn("_rn", F.row_number().over(local))
+            .join(offsets, [*group_cols, "_pid"])
+            .withColumn(out, (F.col("_off") + F.col("_rn")).cast("int"))
+            .drop("_pid", "_off", "_rn"))

@@ -32,3 +32,16 @@ def test_heavy_path_equals_plain_medians(spark, sf001):
     missing, extra = same_rows(everyone_heavy.collect(), plain.collect())
     assert not missing and not extra
     assert assert_same_rows(everyone_heavy, duckdb_with_tables(sf001), usage_features_sql.USAGE_MONTH_FEATURES_SQL) > 0
+
+
+def test_ordered_positions_match_a_plain_sort(spark):
+    # Made-up rows: one group with most rows, ties in the first order column only.
+    rows = [("hot", i % 50, i) for i in range(5000)] + [("a", 3, 1), ("a", 1, 2), ("b", 0, 0)]
+    df = spark.createDataFrame(rows, "g string, d int, s int")
+    from lapse.operators.quantiles import ordered_positions
+    got = {(r.g, r.s): r.pos for r in ordered_positions(df, ["g"], ["d", "s"], partitions=16).collect()}
+    expected = {}
+    for g in {g for g, _, _ in rows}:
+        ordered = sorted((d, s) for gg, d, s in rows if gg == g)
+        expected.update({(g, s): i + 1 for i, (_, s) in enumerate(ordered)})
+    assert got == expected
