@@ -18,17 +18,21 @@ def dominated_features(df: DataFrame, features: list[str], threshold: float = 0.
     A first pass estimates each feature's distinct values with HyperLogLog++; only features
     that may have few values (twice the limit, far beyond the sketch's error at such sizes)
     are counted exactly, so the exact pass shuffles at most a few dozen pairs per feature.
+    Both passes run over the features in long form, one ``(feature, value)`` row per cell, so
+    each is one small aggregate per feature instead of one very wide row-level aggregate.
     """
-    sketch = df.agg(F.count("*").alias("_rows"),
-                    *[F.approx_count_distinct(f).alias(f) for f in features]).first()
-    total = sketch["_rows"]
-    candidates = [f for f in features if sketch[f] <= 2 * max_distinct]
-    if not candidates or total == 0:
+    if not features:
         return []
-    pairs = df.select(F.explode(F.array(*[
-        F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("value")) for f in candidates
-    ])).alias("e")).select("e.feature", "e.value")
-    counts = pairs.groupBy("feature", "value").agg(F.count("*").alias("n"))
+    sketch = (_long_form(df, features).groupBy("feature")
+              .agg(F.count("*").alias("rows"), F.approx_count_distinct("value").alias("d")).collect())
+    if not sketch:
+        return []
+    total = sketch[0]["rows"]
+    approx = {r["feature"]: r["d"] for r in sketch}
+    candidates = [f for f in features if approx[f] <= 2 * max_distinct]
+    if not candidates:
+        return []
+    counts = _long_form(df, candidates).groupBy("feature", "value").agg(F.count("*").alias("n"))
     per_feature = counts.groupBy("feature").agg(
         F.count("*").alias("values"),
         F.max(F.when(F.col("value").isNotNull(), F.col("n"))).alias("top"))
@@ -37,6 +41,13 @@ def dominated_features(df: DataFrame, features: list[str], threshold: float = 0.
     return [f for f in features if f in names]
 
 
+def _long_form(df: DataFrame, features: list[str]) -> DataFrame:
+    """One ``(feature, value)`` row per row and feature, values as DOUBLE."""
+    cells = F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("value"))
+                      for f in features])
+    return df.select(F.explode(cells).alias("e")).select("e.feature", "e.value")
+
+
 def drop_dominated_features(df: DataFrame, features: list[str], threshold: float = 0.8,
                             max_distinct: int = 8) -> list[str]:
     """The features that survive ``dominated_features``, in their input order."""

@@ -38,6 +38,31 @@ def test_feature_matrix_and_dominance_match_sql(spark, data_root, folder):
                             model_jobs_sql.DROP_DOMINATED_FEATURES_SQL) > 0
 
 
+def test_dominance_filter_matches_brute_force(spark):
+    # Made-up columns of 50 rows: NULL-dominated, exactly at the threshold, just over it with
+    # a NULL, dominated but with too many values, continuous, and constant.
+    cols = {
+        "mostly_null": [None] * 42 + [1] * 5 + [2] * 3,
+        "at_threshold": [0] * 40 + [1, 2, 3, 4] * 2 + [5, 5],
+        "over_threshold": [0] * 41 + [1] * 8 + [None],
+        "many_values": [0] * 41 + list(range(1, 10)),
+        "continuous": [i * 0.1 for i in range(50)],
+        "constant": [7] * 50,
+    }
+    names = list(cols)
+    rows = [tuple(None if cols[c][i] is None else float(cols[c][i]) for c in names) for i in range(50)]
+    df = spark.createDataFrame(rows, ", ".join(f"{c} double" for c in names))
+
+    def dominated(values):
+        distinct = set(values)
+        top = max((values.count(v) for v in distinct if v is not None), default=0)
+        return len(distinct) <= 8 and top > 0.8 * len(values)
+
+    expected = [c for c in names if not dominated(cols[c])]
+    assert FS.drop_dominated_features(df, names) == expected
+    assert expected == ["mostly_null", "at_threshold", "many_values", "continuous"]
+
+
 def test_correlation_filter_matches_brute_force(spark, sf001):
     rows = stored_family(spark, sf001, "transaction_features")
     features = [c for c in rows.columns if c != "msno"]
