@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from lapse.functions.columns import differs, flag, nullif_zero, ratio, same
 from lapse.functions.dates import as_date, date_key, days_before, is_month_end, is_month_start, parse_int_date
+from lapse.operators.keys import hot_keys, key_filter
 
 KEY = "msno"
 
@@ -367,13 +368,11 @@ def payment_features(spine: DataFrame, events: DataFrame, families: list[Family]
     if not any(f.needs_sequence for f in families):
         per_user = events.dropDuplicates([KEY, "seq"]).groupBy(KEY).agg(*exprs)
     else:
-        heavy = (events.groupBy(KEY).agg(F.count("*").alias("_events"))
-                 .where(F.col("_events") > hot_events).select(KEY))
-        if heavy.isEmpty():
+        heavy, n_heavy = hot_keys(events, KEY, hot_events)
+        if n_heavy == 0:
             per_user = with_sequence(distinct_records(events)).groupBy(KEY).agg(*exprs)
         else:
-            # Bounded by (events / hot_events) users, so safe to broadcast.
-            heavy = F.broadcast(heavy)
+            heavy = key_filter(heavy, n_heavy)
             light = distinct_records(events.join(heavy, KEY, "left_anti"))
             light_users = with_sequence(light).groupBy(KEY).agg(*exprs)
             heavy_rows = events.join(heavy, KEY, "left_semi").dropDuplicates([KEY, "seq"])

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapse.functions.dates import as_date, date_key, parse_int_date
+from lapse.operators.keys import hot_keys, key_filter
 from lapse.operators.quantiles import split_exact_medians
 from lapse.sources.schemas import USAGE_METRICS
 
@@ -100,14 +101,11 @@ def usage_window_stats(spine: DataFrame, logs: DataFrame, cutoff, windows,
     if approx_accuracy:
         per_user = rows.groupBy(KEY).agg(*[_stat(s, v, approx_accuracy).alias(n) for n, s, _, _, v in exprs])
         return spine.select(KEY).join(per_user, KEY, "left").select(KEY, *names)
-    heavy_users = (rows.groupBy(KEY).agg(F.count("*").alias("_n"))
-                   .where(F.col("_n") > hot_rows).select(KEY))
-    if heavy_users.isEmpty():
+    heavy_users, n_heavy = hot_keys(rows, KEY, hot_rows)
+    if n_heavy == 0:
         per_user = rows.groupBy(KEY).agg(*[_stat(s, v, None).alias(n) for n, s, _, _, v in exprs])
         return spine.select(KEY).join(per_user, KEY, "left").select(KEY, *names)
-    # Heavy users number at most (rows in range) / hot_rows, so the list is small by
-    # construction and is broadcast to filter the rows without a shuffle.
-    heavy_users = F.broadcast(heavy_users)
+    heavy_users = key_filter(heavy_users, n_heavy)
     light = rows.join(heavy_users, KEY, "left_anti")
     heavy = rows.join(heavy_users, KEY, "left_semi")
     light_stats = light.groupBy(KEY).agg(*[_stat(s, v, None).alias(n) for n, s, _, _, v in exprs])

@@ -47,3 +47,18 @@ def test_one_user_split_over_many_chunks(spark):
     split = P.payment_features(spine, events, all_families(), hot_events=100).collect()
     missing, extra = same_rows(split, plain)
     assert not missing and not extra
+
+
+def test_long_heavy_list_is_joined_by_shuffle(spark, sf001, monkeypatch):
+    from lapse.operators import keys
+    monkeypatch.setattr(keys, "BROADCAST_KEY_LIMIT", 0)
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        events = P.payment_events(read_table(spark, sf001, "payments"), TRAIN_CUTOFF)
+        got = P.payment_features(spine_users(spark, sf001), events, all_families(), hot_events=0)
+        assert "BroadcastHashJoin" not in got._jdf.queryExecution().executedPlan().toString()
+        statement = sql._select(sql.TRANSACTION_FEATURE_COLUMNS + sql.TRANSACTION_DYNAMICS_COLUMNS)
+        assert assert_same_rows(got, duckdb_with_tables(sf001), statement) > 0
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
