@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from lapse.functions.columns import differs, flag, nullif_zero, ratio, same
 from lapse.functions.dates import as_date, date_key, days_before, is_month_end, is_month_start, parse_int_date
 from lapse.operators.keys import hot_keys, key_filter
+from lapse.session import shared_dir
 
 KEY = "msno"
 
@@ -322,7 +323,10 @@ def chunked_sequence(events: DataFrame, chunks: int | None = None, fields=FIELDS
     their predecessors from a per-chunk summary (first two and last two events), which holds
     one row per chunk."""
     chunks = chunks or int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = events.repartitionByRange(chunks, KEY, *ORDER).withColumn("_chunk", F.spark_partition_id())
+    shared_dir(events.sparkSession)
+    # The chunk cut is written once, so the chunk bodies and the per-chunk summary agree.
+    ranged = (events.repartitionByRange(chunks, KEY, *ORDER)
+              .withColumn("_chunk", F.spark_partition_id()).checkpoint())
     w = Window.partitionBy(KEY, "_chunk").orderBy(*ORDER)
     inner = ranged.select(*PAYMENT_COLUMNS, "_chunk", _row().alias("_self"),
                           F.row_number().over(w).alias("_rn"),

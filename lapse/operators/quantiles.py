@@ -20,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lapse.session import shared_dir
+
 
 def split_exact_medians(rows: DataFrame, group_cols: list[str], value: str,
                         partitions: int | None = None, out: str = "median") -> DataFrame:
@@ -29,8 +31,10 @@ def split_exact_medians(rows: DataFrame, group_cols: list[str], value: str,
     partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     counts = (rows.where(F.col(value).isNotNull())
               .groupBy(*group_cols, value).agg(F.count("*").alias("_c")))
+    shared_dir(spark)
+    # The cut is written once, so the offsets and the ranks below read the same partitions.
     ranged = counts.repartitionByRange(partitions, *group_cols, value).withColumn(
-        "_pid", F.spark_partition_id())
+        "_pid", F.spark_partition_id()).checkpoint()
     per_part = ranged.groupBy(*group_cols, "_pid").agg(F.sum("_c").alias("_pc"))
     by_group = Window.partitionBy(*group_cols)
     before = by_group.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
@@ -59,18 +63,25 @@ def ordered_positions(rows: DataFrame, group_cols: list[str], order_cols: list[s
     (which must not tie inside a group).
 
     Rows are range-partitioned on the group and order columns, so a large group spans many
-    tasks; each row's position is its number inside its partition plus the count of the
-    group's rows in earlier partitions (one small row per group and partition).
+    tasks, and sorted inside each partition, where a group's rows are then contiguous. The
+    cut and each row's running id in its partition are written once to the checkpoint
+    folder, so every later step, and any recomputation after a lost executor, sees the same
+    cut. A row's position is its distance from its group's first id in the partition plus
+    the count of the group's rows in earlier partitions (one small row per group and
+    partition).
     """
     spark = rows.sparkSession
+    shared_dir(spark)
     partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = rows.repartitionByRange(partitions, *group_cols, *order_cols).withColumn(
-        "_pid", F.spark_partition_id())
-    per_part = ranged.groupBy(*group_cols, "_pid").agg(F.count("*").alias("_pc"))
+    placed = (rows.repartitionByRange(partitions, *group_cols, *order_cols)
+              .sortWithinPartitions(*group_cols, *order_cols)
+              .withColumn("_pid", F.spark_partition_id())
+              .withColumn("_id", F.monotonically_increasing_id())
+              .checkpoint())
+    per_part = placed.groupBy(*group_cols, "_pid").agg(F.count("*").alias("_pc"), F.min("_id").alias("_first"))
     before = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_part.select(*group_cols, "_pid", F.coalesce(F.sum("_pc").over(before), F.lit(0)).alias("_off"))
-    local = Window.partitionBy("_pid", *group_cols).orderBy(*order_cols)
-    return (ranged.withColumn("_rn", F.row_number().over(local))
-            .join(offsets, [*group_cols, "_pid"])
-            .withColumn(out, (F.col("_off") + F.col("_rn")).cast("int"))
-            .drop("_pid", "_off", "_rn"))
+    offsets = per_part.select(*group_cols, "_pid", "_first",
+                              F.coalesce(F.sum("_pc").over(before), F.lit(0)).alias("_off"))
+    return (placed.join(offsets, [*group_cols, "_pid"])
+            .withColumn(out, (F.col("_off") + F.col("_id") - F.col("_first") + 1).cast("int"))
+            .drop("_pid", "_id", "_first", "_off"))
