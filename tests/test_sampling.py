@@ -59,11 +59,12 @@ def test_original_ratio_bags_laws(spark, sf001):
     _check_bags(rows, pairs, 10, n // p)
 
 
-def test_exact_positions_match_a_plain_sort(spark):
+@pytest.mark.parametrize("bits", [1, 10, 20])
+def test_exact_positions_match_a_plain_sort(spark, bits):
     df = spark.range(5000).select(F.col("id").cast("string").alias("msno"),
                                   (F.col("id") % 3).alias("g"))
     df = df.withColumn("_h", F.xxhash64(F.lit(1), "msno"))
-    got = {(r.msno): r.pos for r in R.exact_positions(df, ["g"], "_h", ["msno"]).collect()}
+    got = {(r.msno): r.pos for r in R.exact_positions(df, ["g"], "_h", ["msno"], bits=bits).collect()}
     rows = sorted(df.collect(), key=lambda r: (r.g, r._h, r.msno))
     expected, seen = {}, Counter()
     for r in rows:
@@ -72,6 +73,12 @@ def test_exact_positions_match_a_plain_sort(spark):
     assert got == expected
 
 
+def test_bucket_bits_grow_with_the_group():
+    assert R.rank_bucket_bits(0) == R.rank_bucket_bits(10**9) == 10
+    assert R.rank_bucket_bits(10**10) == 14
+    assert R.rank_bucket_bits(10**20) == 30
+
+
 def test_too_few_churners_fails(spark):
     # Made-up labelled users: one churner against many stayers.
     rows = [(f"u{i}", 0) for i in range(200)] + [("c0", 1)]
