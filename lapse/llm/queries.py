@@ -15,10 +15,16 @@ from lapse.llm.line_runs import drop_shared_lines
 from lapse.llm.mixing import cyclic_weights, mix_sources, word_count
 from lapse.llm.near_duplicates import near_duplicates
 from lapse.llm.packing import pack_documents
+from lapse.llm.quality_rules import References, apply_quality_rules
 from lapse.llm.staging import staged
 from lapse.llm.toxicity import score_toxicity
+from lapse.llm.url_filter import judge_urls
 from lapse.sources.tables import table_path
 
+# Sites whose verdict is set by hand.
+URL_RULES = (("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"),
+             ("block", "net/es/"), ("block", "net/fr/"))
+
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
@@ -73,3 +79,15 @@ def shared_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drops lines found in ten or more documents; per document how many, and a digest of the rest."""
     cleaned = drop_shared_lines(_table(spark, data_dir, "documents").select("doc_id", "text"), min_docs=10)
     return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def rule_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality rules for every document: counts, distances to the nearest language, and verdict."""
+    docs = _table(spark, data_dir, "documents")
+    return apply_quality_rules(docs.select("doc_id", "text"), References(docs)).drop("text")
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allows or blocks every page by its URL."""
+    pages = _table(spark, data_dir, "pages").select("page_id", "url")
+    return judge_urls(pages, URL_RULES).drop("url")
