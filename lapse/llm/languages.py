@@ -93,6 +93,8 @@ def fit_languages(docs: DataFrame, label: str = "lang", rows: int = FITTED) -> C
     """Context trees of all values of ``label``, each from about ``rows`` texts."""
     counted = _count_runs(evenly_sampled(docs, label, rows))
     languages = sorted(counted.label.unique())
+    if not languages:
+        return CodeLengths([], np.zeros(256, np.uint8), np.zeros(1, np.int32), np.zeros((1, 0), np.float32))
     folded = np.stack([(counted.run.to_numpy() >> s) & 255 for s in (24, 16, 8, 0)])
     weight = counted.n.to_numpy()
     often = np.bincount(folded[3], weight, minlength=256)
