@@ -7,8 +7,8 @@ probability of their similarity. Bands of five bins are bucket keys.
 Documents with equal shingle sets form one class and only one member of a class is compared.
 In every bucket each class is compared with one hub, its smallest id, so a bucket of n classes
 costs n - 1 comparisons. Where that leaves a bucket in several components, further rounds take
-eight times as many hubs each and compare across components only, until the bucket is one
-component or each of its classes has been a hub. Every link is confirmed on the full sets.
+the next smallest ids as hubs, four times as many each round, and compare across components only,
+until the bucket is one component or each of its classes has been a hub. Every link is confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapse.llm.components import connected_components
@@ -26,7 +26,7 @@ from lapse.llm.hashing import mix, shingle_sets, slices
 from lapse.llm.staging import staged
 
 BANDS, ROWS = 32, 5  # two sets of similarity 0.8 share no band in 3 of a million cases
-HUB_GROWTH = 8
+HUB_GROWTH = 4
 
 _BINS = BANDS * ROWS
 _EDGES = np.array([i * 2**64 // _BINS for i in range(_BINS)], dtype=np.uint64)
@@ -93,17 +93,15 @@ def _star(members: DataFrame) -> DataFrame:
     return members.where("doc_id != hub").select(F.col("hub").alias("a"), F.col("doc_id").alias("b")).distinct()
 
 
-def _across(members: DataFrame, roots: DataFrame, hubs: int) -> DataFrame:
-    """Candidates between components that share a bucket; about ``hubs`` classes of a bucket are
-    hubs, and all of them in a bucket with no more than that."""
-    placed = (members.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+def _across(members: DataFrame, roots: DataFrame, done: int, hubs: int) -> DataFrame:
+    """Candidates between components that share a bucket. The classes of a bucket are hubs in the
+    order of their ids; those up to ``done`` have been, those up to ``hubs`` are now."""
+    placed = (members.where(F.col("n") > done).join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
               .select("bucket", "doc_id", F.coalesce("root", "doc_id").alias("root")))
-    mixed = (placed.groupBy("bucket").agg(F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high"))
-             .where((F.col("low") < F.col("high")) & (F.col("n") > (hubs // HUB_GROWTH if hubs > HUB_GROWTH else 0)))
-             .select("bucket", "n"))
-    unresolved = placed.join(mixed, "bucket")
-    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    chosen = unresolved.where(drawn * F.col("n") < hubs).select(
+    mixed = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    unresolved = placed.join(mixed.select("bucket"), "bucket")
+    place = F.row_number().over(Window.partitionBy("bucket").orderBy("doc_id"))
+    chosen = unresolved.withColumn("place", place).where((F.col("place") > done) & (F.col("place") <= hubs)).select(
         "bucket", F.col("doc_id").alias("hub_id"), F.col("root").alias("hub_root"))
     return (unresolved.join(chosen, "bucket").where("root != hub_root")
             .select(F.least("doc_id", "hub_id").alias("a"), F.greatest("doc_id", "hub_id").alias("b")).distinct())
@@ -136,16 +134,14 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     links = staged(_confirmed(tested, texts, words, percent), "confirmed")
     roots = connected_components(links)
     largest = members.agg(F.max("n")).first()[0] or 0
-    hubs = HUB_GROWTH
-    while largest > 2:
-        pairs = staged(_across(members, roots, hubs).join(tested, ["a", "b"], "left_anti"), "pairs")
+    done = 1
+    while done < largest - 1:
+        pairs = staged(_across(members, roots, done, done * HUB_GROWTH).join(tested, ["a", "b"], "left_anti"), "pairs")
         found = staged(_confirmed(pairs, texts, words, percent), "confirmed")
         if not found.isEmpty():
             links = links.union(found)
             roots = connected_components(roots.select(F.col("root").alias("a"), F.col("node").alias("b")).union(found))
-        if hubs >= largest:
-            break
-        tested, hubs = tested.union(pairs), hubs * HUB_GROWTH
+        tested, done = tested.union(pairs), done * HUB_GROWTH
 
     grouped = (classes.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
                .select("digest", F.coalesce("root", "doc_id").alias("component_id")))
