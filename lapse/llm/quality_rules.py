@@ -8,6 +8,8 @@ short list of shares whatever the size of the corpus.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ COMMON = 48  # word bins of a language that count as common words
 LEAST_WORDS = 50  # shorter texts have no stable histogram
 MAX_REPEATED = 50  # percent of the words that may stand in repeated runs of three
 SYMBOLS = r"[#*$%&|<>]"
-CLASSES = ("upper", "digit", "sign", "space", "letter")
+CLASSES = ("upper", "digit", "sign", "other")
 MAX_CLASS_DISTANCE = 0.25
 MAX_WORD_DISTANCE = 0.5
 
@@ -59,8 +61,7 @@ def measured(docs: DataFrame) -> DataFrame:
         "upper": _count(text, r"\p{Lu}"),
         "digit": _count(text, r"\d"),
         "sign": _count(text, r"[\p{P}\p{S}]"),
-        "space": F.length(text) - F.col("word_chars"),
-        "letter": F.col("word_chars") - F.col("upper") - F.col("digit") - F.col("sign"),
+        "other": F.length(text) - F.col("upper") - F.col("digit") - F.col("sign"),
     })
 
 
@@ -98,24 +99,33 @@ def _numbers(values: list, kind: str) -> Column:
     return F.split(F.lit(",".join(map(repr, values))), ",").cast(f"array<{kind}>")
 
 
-def _gain(p: Column, q: Column) -> Column:
-    """What one bin adds to the divergence, in bits, beyond the q / 2 of an empty text bin."""
-    half = (p + q) / 2
-    return F.when(p > 0, p * F.log2(p / half) / 2).otherwise(0.0) + F.when(q > 0, q * F.log2(q / half) / 2 - q / 2).otherwise(0.0)
-
-
-def _distance(bins: list[tuple[Column, Column]]) -> Column:
+def _distance(bins: list[tuple[Column, float]]) -> Column:
     """The Jensen-Shannon distance of two short histograms given bin by bin."""
-    total = F.lit(0.0)
+    total = F.lit(1.0)
     for p, q in bins:
-        total = total + _gain(p, q) + q / 2
+        both = p + F.lit(q)
+        total = total + F.when(p > 0, p * F.log2(p) / 2).otherwise(0.0) + F.lit(_entropy(q) / 2) - F.when(both > 0, both * F.log2(both) / 2).otherwise(0.0)
     return F.sqrt(F.greatest(total, F.lit(0.0)))
 
 
-def _word_distance(counts: Column, shares: Column) -> Column:
-    """The same for the words of a text, given as (slot, share of its words) of non-empty slots."""
-    return F.sqrt(F.greatest(F.lit(0.0), F.aggregate(
-        counts, F.lit(0.5), lambda total, x: total + _gain(x["share"], F.get(shares, x["slot"])))))
+def _entropy(q: float) -> float:
+    return q * math.log2(q) if q > 0 else 0.0
+
+
+def _nearest(counts: Column, references: list[list[float]]) -> Column:
+    """The smallest distance between the words of a text, given as (slot, share) of its non-empty
+    slots, and the references. Slots that a text doesn't fill add half their share."""
+    own = F.aggregate(counts, F.lit(1.0), lambda total, x: total + x["share"] * F.log2(x["share"]) / 2)
+    common = []
+    for shares in references:
+        q, entropy = _numbers(shares, "double"), _numbers([_entropy(x) for x in shares], "double")
+        sums = F.transform(counts, lambda x: F.struct((x["share"] + F.get(q, x["slot"])).alias("both"), F.get(entropy, x["slot"]).alias("own")))
+        common.append(F.aggregate(sums, F.lit(0.0), lambda total, x: total + (x["own"] - x["both"] * F.log2(x["both"])) / 2))
+    return F.sqrt(F.greatest(own + _least(common), F.lit(0.0)))
+
+
+def _least(columns: list[Column]) -> Column:
+    return F.least(*columns) if len(columns) > 1 else columns[0]
 
 
 def _slot_shares(words: Column, slot_of_bin: Column) -> Column:
@@ -145,11 +155,12 @@ def apply_quality_rules(docs: DataFrame, references: References) -> DataFrame:
     near = {"class_distance": F.lit(None).cast("double"), "word_distance": F.lit(None).cast("double")}
     if references.words:
         size = F.greatest(F.length("text"), F.lit(1))
-        classes = F.least(*[_distance([(F.col(c) / size, F.lit(q)) for c, q in zip(CLASSES, shares)])
-                            for shares in references.classes.values()], F.lit(1.0))
-        rows = rows.withColumn("_slots", F.when(~failed, _slot_shares(F.col("_words"), _numbers(references.slot_of_bin, "int"))))
-        words = F.least(*[_word_distance(F.col("_slots"), _numbers(shares, "double")) for shares in references.words.values()], F.lit(1.0))
-        near = {"class_distance": F.when(~failed, classes), "word_distance": F.when(~failed, words)}
+        classes = _least([_distance([(F.col(c) / size, q) for c, q in zip(CLASSES, shares)]) for shares in references.classes.values()])
+        slots = _slot_shares(F.col("_words"), _numbers(references.slot_of_bin, "int"))
+        words = _with(slots, lambda s: _nearest(s, list(references.words.values())))
+        # A factor rather than a condition around them: constants in a conditional branch aren't folded.
+        measurable = F.when(~F.col("base_failed"), 1.0)
+        near = {"class_distance": classes * measurable, "word_distance": words * measurable}
     rows = rows.withColumns(near)
     close = (F.coalesce("class_distance", F.lit(0.0)) <= MAX_CLASS_DISTANCE) & (F.coalesce("word_distance", F.lit(0.0)) <= MAX_WORD_DISTANCE)
     rows = rows.withColumn("kept", ~F.col("base_failed") & close)
