@@ -31,12 +31,6 @@ def parse_int_date(col: Column | str) -> Column:
     return F.try_to_date(c.cast("long").cast("string"), "yyyyMMdd")
 
 
-def date_to_int(col: Column | str) -> Column:
-    """DATE back to its ``yyyyMMdd`` integer."""
-    c = F.col(col) if isinstance(col, str) else col
-    return (F.year(c) * 10000 + F.month(c) * 100 + F.dayofmonth(c)).cast("int")
-
-
 def is_month_start(col: Column | str) -> Column:
     """True on the first day of a month; NULL for a NULL date."""
     c = F.col(col) if isinstance(col, str) else col

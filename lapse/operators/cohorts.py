@@ -65,11 +65,3 @@ def key_overlap(a: DataFrame, b: DataFrame, key: str = KEY) -> DataFrame:
     return both.agg(F.count("_a").alias("train_users"), F.count("_b").alias("score_users"),
                     F.count_if(F.col("_a").isNotNull() & F.col("_b").isNotNull()).alias("both"),
                     F.count("*").alias("either"))
-
-
-def union_tables(*dfs: DataFrame) -> DataFrame:
-    """Appends tables by column name; a column missing from a table is NULL there."""
-    out = dfs[0]
-    for df in dfs[1:]:
-        out = out.unionByName(df, allowMissingColumns=True)
-    return out

@@ -21,9 +21,7 @@ LABEL = "is_churn"
 
 @dataclass(frozen=True)
 class Preset:
-    """Learner settings. ``min_child_weight`` is a Hessian sum in XGBoost-style learners; with
-    logistic loss each row adds at most 0.25, so it maps to about four times as many rows per
-    leaf. ``col_sample`` is drawn per split here rather than per tree."""
+    """Learner settings. ``min_child_weight`` is the fewest rows that a leaf may hold. ``col_sample`` is drawn per split here rather than per tree."""
 
     rounds: int
     rate: float
@@ -34,13 +32,14 @@ class Preset:
     seed: int = 2017
 
     def classifier(self, features_col: str = "features", label_col: str = "label",
-                   rounds: int | None = None) -> GBTClassifier:
+                   rounds: int | None = None, weight_col: str | None = None) -> GBTClassifier:
+        weights = {"weightCol": weight_col} if weight_col else {}
         strategy = "all" if self.col_sample >= 1 else str(self.col_sample)
         return GBTClassifier(featuresCol=features_col, labelCol=label_col, lossType="logistic",
                              maxIter=rounds or self.rounds, stepSize=self.rate, maxDepth=self.depth,
                              subsamplingRate=self.row_sample, featureSubsetStrategy=strategy,
-                             minInstancesPerNode=max(1, int(round(4 * self.min_child_weight))),
-                             seed=self.seed)
+                             minInstancesPerNode=max(1, int(round(self.min_child_weight))),
+                             seed=self.seed, **weights)
 
 
 # The learner settings of the three training scripts and their cold-start models.

@@ -70,3 +70,19 @@ def log_loss(df: DataFrame, score: str = "score", label: str = "is_churn") -> Da
     """Mean clipped binary cross-entropy and the number of rows."""
     term = clipped_log_loss_terms(F.col(score).cast("double"), F.col(label).cast("double"))
     return df.agg(F.avg(term).alias("log_loss"), F.count("*").alias("rows"))
+
+
+def score_distribution(scores: dict[str, DataFrame], score: str = "is_churn") -> DataFrame:
+    """One row per named score list: n, mean, sample deviation, minimum, quartiles and maximum.
+
+    Quartiles interpolate linearly between neighbouring scores. A list without rows has n = 0 and
+    NULL elsewhere.
+    """
+    out = None
+    for name, rows in scores.items():
+        value = F.col(score)
+        row = rows.agg(F.count(value).alias("n"), F.avg(value).alias("mean"), F.stddev_samp(value).alias("stddev"),
+                       F.min(value).alias("min"), *[F.percentile(value, F.lit(q / 100)).alias(f"p{q}") for q in (25, 50, 75)],
+                       F.max(value).alias("max")).select(F.lit(name).alias("job"), "*")
+        out = row if out is None else out.unionByName(row)
+    return out

@@ -46,12 +46,16 @@ def window_bounds(cutoff, windows) -> tuple[dt.date, dt.date]:
     return lo, hi
 
 
+def _raw_in_range(logs: DataFrame, cutoff, windows) -> DataFrame:
+    lo, hi = window_bounds(cutoff, windows)
+    return logs.where(F.col("date").between(date_key(lo), date_key(hi)))
+
+
 def logs_in_range(logs: DataFrame, cutoff, windows) -> DataFrame:
     """Complete log rows inside the union of the windows; the integer-date range reaches the
     Parquet scan."""
     lo, hi = window_bounds(cutoff, windows)
-    raw = logs.where(F.col("date").between(date_key(lo), date_key(hi)))
-    return complete_logs(raw).where(F.col("date").between(F.lit(lo), F.lit(hi)))
+    return complete_logs(_raw_in_range(logs, cutoff, windows)).where(F.col("date").between(F.lit(lo), F.lit(hi)))
 
 
 # A user with more rows than this inside the windows' range is "heavy": its exact medians
@@ -101,7 +105,9 @@ def usage_window_stats(spine: DataFrame, logs: DataFrame, cutoff, windows,
     if approx_accuracy:
         per_user = rows.groupBy(KEY).agg(*[_stat(s, v, approx_accuracy).alias(n) for n, s, _, _, v in exprs])
         return spine.select(KEY).join(per_user, KEY, "left").select(KEY, *names)
-    heavy_users, n_heavy = hot_keys(rows, KEY, hot_rows)
+    # Counting raw rows reads two columns; incomplete rows may send a user to the split path,
+    # which gives the same result.
+    heavy_users, n_heavy = hot_keys(_raw_in_range(logs, t, windows).select(KEY), KEY, hot_rows)
     if n_heavy == 0:
         per_user = rows.groupBy(KEY).agg(*[_stat(s, v, None).alias(n) for n, s, _, _, v in exprs])
         return spine.select(KEY).join(per_user, KEY, "left").select(KEY, *names)

@@ -19,6 +19,7 @@ from lapse.operators import payments as P
 from lapse.operators import usage as U
 from lapse.plans.families import family_params, feature_store, spine_users
 from lapse.session import run_folder
+from lapse.sources.files import remove_own_folder
 from lapse.sources.snapshots import FeatureStore
 from lapse.sources.tables import read_table
 
@@ -29,10 +30,10 @@ USAGE_WINDOWS = {"usage_month_features": U.MONTH_WINDOWS,
 FAMILIES = PAYMENT_FAMILIES + tuple(USAGE_WINDOWS)
 
 
-def _stage(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+def _stage(spark: SparkSession, df: DataFrame, name: str) -> tuple[DataFrame, str]:
     path = f"{run_folder(spark, 'backfill')}/{name}"
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    df.write.parquet(path)
+    return spark.read.parquet(path), path
 
 
 def store_missing(spark: SparkSession, data_dir: str, spine: str, cutoff: dt.date,
@@ -45,7 +46,7 @@ def store_missing(spark: SparkSession, data_dir: str, spine: str, cutoff: dt.dat
 
 
 def _store_missing(spark, data_dir, spine, cutoff, families, store, payments, logs) -> None:
-    params = family_params(data_dir, spine)
+    params = family_params(spark, data_dir, spine)
     missing = [f for f in families if not store.has(f, cutoff, params)]
     if not missing:
         return
@@ -55,20 +56,22 @@ def _store_missing(spark, data_dir, spine, cutoff, families, store, payments, lo
         x1 = P.transaction_feature_families(cutoff)
         x2 = P.transaction_dynamics_families(cutoff)
         fused = P.payment_features(users, P.payment_events(payments, cutoff), x1 + x2)
-        staged = _stage(spark, fused, f"payments_{spine}")
+        staged, path = _stage(spark, fused, f"payments_{spine}")
         n1 = 1 + sum(len(f.outputs) for f in x1)
         cols = {"transaction_features": staged.columns[:n1],
                 "transaction_dynamics": ["msno"] + staged.columns[n1:]}
         for fam in pay_missing:
             store.write(staged.select(*cols[fam]), fam, cutoff, params)
+        remove_own_folder(spark, path)
     use_missing = [f for f in USAGE_WINDOWS if f in missing]
     if use_missing:
         windows = tuple(w for f in use_missing for w in USAGE_WINDOWS[f])
-        staged = _stage(spark, U.usage_window_stats(users, logs, cutoff, windows), f"usage_{spine}")
+        staged, path = _stage(spark, U.usage_window_stats(users, logs, cutoff, windows), f"usage_{spine}")
         for fam in use_missing:
             names = {w[0] for w in USAGE_WINDOWS[fam]}
             cols = ["msno"] + [c for c in staged.columns if any(c.startswith(n + "_") for n in names)]
             store.write(staged.select(*cols), fam, cutoff, params)
+        remove_own_folder(spark, path)
 
 
 def backfill_families(spark: SparkSession, data_dir: str, spines: dict[str, dt.date],
@@ -80,7 +83,7 @@ def backfill_families(spark: SparkSession, data_dir: str, spines: dict[str, dt.d
     logs = read_table(spark, data_dir, "user_logs")
     summaries = []
     for spine, cutoff in spines.items():
-        params = family_params(data_dir, spine)
+        params = family_params(spark, data_dir, spine)
         _store_missing(spark, data_dir, spine, cutoff, FAMILIES, store, payments, logs)
         for fam in FAMILIES:
             rows = store.read(fam, cutoff, params)

@@ -2,7 +2,7 @@
 
 A family is built for one spine (the users of ``churn_train`` or ``churn_score``) at one
 cutoff and kept in the feature store under the session's shared folder, keyed by family,
-cutoff, spine and input location.
+cutoff, spine and the state of the input files, so features follow their input.
 """
 
 from __future__ import annotations
@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from lapse.operators import payments as P
 from lapse.operators import usage as U
 from lapse.session import store_folder
+from lapse.sources.files import file_states
 from lapse.sources.snapshots import FeatureStore
-from lapse.sources.tables import read_table
+from lapse.sources.tables import read_table, table_path
 
 # The standard cutoffs: features for training as of the end of January 2017, for scoring
 # as of the end of February 2017.
@@ -67,8 +68,13 @@ def feature_store(spark: SparkSession) -> FeatureStore:
     return FeatureStore(spark, store_folder(spark, "features"))
 
 
-def family_params(data_dir: str, spine: str) -> dict:
-    return {"spine": spine, "source": data_dir, "version": FEATURE_VERSION}
+def input_state(spark: SparkSession, data_dir: str, *tables: str) -> list[str]:
+    """The files behind the tables; part of every key, so that a changed table is read anew."""
+    return [state for name in tables for state in file_states(spark, table_path(data_dir, name))]
+
+
+def family_params(spark: SparkSession, data_dir: str, spine: str) -> dict:
+    return {"spine": spine, "inputs": input_state(spark, data_dir, "payments", "user_logs", spine), "version": FEATURE_VERSION}
 
 
 def stored_family(spark: SparkSession, data_dir: str, family: str, spine: str = "churn_train",
@@ -83,5 +89,5 @@ def stored_family(spark: SparkSession, data_dir: str, family: str, spine: str =
         log = logs if logs is not None else read_table(spark, data_dir, "user_logs")
         return BUILDERS[family](pay, log, spine_users(spark, data_dir, spine), cutoff)
 
-    rows, _ = store.get_or_build(family, cutoff, family_params(data_dir, spine), build)
+    rows, _ = store.get_or_build(family, cutoff, family_params(spark, data_dir, spine), build)
     return rows

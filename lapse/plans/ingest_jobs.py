@@ -9,6 +9,7 @@ from lapse.plans.families import SPINES
 from lapse.plans.backfill import backfill_families
 from lapse.session import run_folder
 from lapse.sources import ingest, sinks
+from lapse.sources.sinks import EXACT_CSV, read_exact_csv
 from lapse.sources.tables import read_table
 
 # Rows per written file when extracting usage logs; full-size extracts use 150,000,000.
@@ -66,3 +67,14 @@ def read_payment_part(spark: SparkSession, path: str, part: int | None = None) -
 def feature_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Builds and stores the five feature families for both spines at their cutoffs."""
     return backfill_families(spark, data_dir, SPINES)
+
+
+def scoring_payment_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exports the payments of the users to score as headed CSV, the record number first, and
+    returns the files read back with their declared types."""
+    payments = read_table(spark, data_dir, "payments")
+    listed = read_table(spark, data_dir, "churn_score").select("msno").distinct()
+    rows = payments.join(listed, "msno", "left_semi").select("seq", *[c for c in payments.columns if c != "seq"])
+    path = run_folder(spark, "scoring_payment_extract")
+    rows.write.options(**EXACT_CSV).csv(path)
+    return read_exact_csv(spark, path, rows.schema)

@@ -32,3 +32,7 @@ EXTRACT_USER_SUBSET_SQL = """
 SELECT * FROM user_logs
 WHERE msno IN (SELECT msno FROM churn_train UNION SELECT msno FROM churn_score)
 """
+
+SCORING_PAYMENT_EXTRACT_SQL = """
+SELECT seq, * EXCLUDE (seq) FROM payments WHERE msno IN (SELECT msno FROM churn_score)
+"""

@@ -8,10 +8,10 @@ learner makes its many passes over them.
 
 from __future__ import annotations
 
-import functools
 import logging
 from dataclasses import dataclass
 
+from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,11 +23,14 @@ from lapse.operators import scoring as S
 from lapse.operators.members import member_features
 from lapse.operators import selection as FS
 from lapse.plans.cohort_jobs import scoring_cohorts, training_cohorts
-from lapse.plans.families import spine_users, stored_family
+from lapse.plans.families import input_state, spine_users, stored_family
 from lapse.plans.feature_table import (BAGGED_FAMILIES, PROFILE_6, PROFILE_17, feature_columns,
                                        feature_table, with_labels)
-from lapse.session import run_folder
+from lapse.plans.scoring_jobs import carry_forward_baseline
+from lapse.session import run_folder, store_folder
+from lapse.sources.files import is_complete
 from lapse.sources.sinks import write_predictions
+from lapse.sources.snapshots import params_key
 from lapse.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -43,6 +46,12 @@ def _cohort_users(cohorts: DataFrame, cohort: str) -> DataFrame:
     return cohorts.where(F.col("cohort") == cohort).select("msno")
 
 
+# Part of every stored model's key: raise it when the fitting changes.
+MODEL_VERSION = 1
+SUMMARY = ("features array<string>, best_round int, last_round int, train_losses array<double>, "
+           "valid_losses array<double>")
+
+
 @dataclass
 class MainModel:
     fit: ML.FitResult
@@ -61,19 +70,34 @@ def history_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("msno", "is_churn", *ML.filled(rows, features, 0.0)).checkpoint()
 
 
-@functools.lru_cache(maxsize=4)
+def _model_folder(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where a fitted model is stored: a changed input table or setting gives another folder."""
+    inputs = input_state(spark, data_dir, "churn_train", "payments", "user_logs", "members")
+    key = params_key({"inputs": inputs, "settings": str(ML.PRESETS[name]), "version": MODEL_VERSION})
+    return store_folder(spark, f"models/{name}-{key}")
+
+
 def main_model(spark: SparkSession, data_dir: str, preset: str = "main") -> MainModel:
     """The history model: features kept by the dominance filter on the training rows, a
-    seeded 20% of users held out, early stop two rounds after the last improvement."""
-    rows = history_training_rows(spark, data_dir)
-    features = FS.drop_dominated_features(rows, [c for c in rows.columns if c not in ("msno", "is_churn")])
-    split = R.holdout_split(rows, HOLDOUT_FRACTION, SEED)
-    vectors = ML.feature_vectors(split, features, keep=("msno", "is_churn", "is_valid"))
-    fit_rows, valid_rows = vectors.where(~F.col("is_valid")), vectors.where(F.col("is_valid"))
-    fit = ML.fit_with_early_stop(fit_rows, valid_rows, ML.PRESETS[preset])
-    log.info("%s model: best round %d of %d, held-out log loss %.6f", preset, fit.best_round,
-             fit.last_round, fit.valid_losses[fit.best_round - 1])
-    return MainModel(fit, features, valid_rows, fit_rows)
+    seeded 20% of users held out, early stop two rounds after the last improvement. It is fitted
+    once for the same input and then read from the store."""
+    folder = _model_folder(spark, data_dir, preset)
+    if not is_complete(spark, f"{folder}/summary"):
+        rows = history_training_rows(spark, data_dir)
+        features = FS.drop_dominated_features(rows, [c for c in rows.columns if c not in ("msno", "is_churn")])
+        split = R.holdout_split(rows, HOLDOUT_FRACTION, SEED)
+        ML.feature_vectors(split, features, keep=("msno", "is_churn", "is_valid")).write.mode("overwrite").parquet(f"{folder}/rows")
+        vectors = spark.read.parquet(f"{folder}/rows")
+        fit = ML.fit_with_early_stop(vectors.where("not is_valid"), vectors.where("is_valid"), ML.PRESETS[preset])
+        fit.model.write().overwrite().save(f"{folder}/model")
+        summary = [(features, fit.best_round, fit.last_round, fit.train_losses, fit.valid_losses)]
+        spark.createDataFrame(summary, SUMMARY).coalesce(1).write.mode("overwrite").parquet(f"{folder}/summary")
+        log.info("%s model: best round %d of %d, held-out log loss %.6f", preset, fit.best_round,
+                 fit.last_round, fit.valid_losses[fit.best_round - 1])
+    features, *rounds = spark.read.parquet(f"{folder}/summary").first()
+    vectors = spark.read.parquet(f"{folder}/rows")
+    fit = ML.FitResult(GBTClassificationModel.load(f"{folder}/model"), *rounds)
+    return MainModel(fit, features, vectors.where("is_valid"), vectors.where("not is_valid"))
 
 
 def cold_start_scores(spark: SparkSession, data_dir: str, preset: str = "cold",
@@ -228,20 +252,40 @@ def averaged_scores(models, rows: DataFrame) -> DataFrame:
     return out.select("msno", mean.alias("score"))
 
 
-@functools.lru_cache(maxsize=2)
+def _class_weights(bag: DataFrame, share: float) -> DataFrame:
+    """Adds weights under which churners have ``share`` of the bag, as among all training users."""
+    churners, stayers = ML.class_counts(bag)
+    total = churners + stayers
+    weight = F.when(F.col("label") == 1, share * total / max(1, churners)).otherwise((1 - share) * total / max(1, stayers))
+    return bag.withColumn("weight", weight)
+
+
 def bagged_models(spark: SparkSession, data_dir: str, n_bags: int = 2):
-    """Models fitted on bags drawn from the non-held-out history users; also returns the
-    held-out rows for evaluation."""
-    table = feature_table(spark, data_dir, "churn_train", families=BAGGED_FAMILIES, profile=PROFILE_17)
-    hist = _cohort_users(training_cohorts(spark, data_dir), C.HISTORY)
-    rows = with_labels(spark, data_dir, table.join(hist, "msno", "left_semi"))
-    features = feature_columns(table)
-    split = R.holdout_split(rows, HOLDOUT_FRACTION, SEED)
-    vectors = ML.feature_vectors(split, features, MISSING, keep=("msno", "is_churn", "is_valid")).checkpoint()
-    fit_rows = vectors.where(~F.col("is_valid"))
-    bags = R.original_ratio_bags(fit_rows.select("msno", "is_churn"), n_bags=n_bags, seed=SEED)
-    models = []
-    for i in range(n_bags):
-        members_i = bags.where(F.col("bag") == i).select("msno", "is_churn")
-        models.append(ML.PRESETS["bagged"].classifier().fit(fit_rows.join(members_i, ["msno", "is_churn"])))
-    return models, features, vectors.where(F.col("is_valid"))
+    """Models fitted on bags drawn from the non-held-out history users, with their features and
+    the held-out rows for evaluation. They are fitted once for the same input and then stored."""
+    folder = _model_folder(spark, data_dir, "bagged") + f"-{n_bags}"
+    if not is_complete(spark, f"{folder}/summary"):
+        table = feature_table(spark, data_dir, "churn_train", families=BAGGED_FAMILIES, profile=PROFILE_17)
+        hist = _cohort_users(training_cohorts(spark, data_dir), C.HISTORY)
+        rows = with_labels(spark, data_dir, table.join(hist, "msno", "left_semi"))
+        features = feature_columns(table)
+        split = R.holdout_split(rows, HOLDOUT_FRACTION, SEED)
+        ML.feature_vectors(split, features, MISSING, keep=("msno", "is_churn", "is_valid")).write.mode("overwrite").parquet(f"{folder}/rows")
+        fit_rows = spark.read.parquet(f"{folder}/rows").where("not is_valid")
+        churners, stayers = ML.class_counts(fit_rows)
+        bags = R.original_ratio_bags(fit_rows.select("msno", "is_churn"), n_bags=n_bags, seed=SEED)
+        for i in range(n_bags):
+            members_i = bags.where(F.col("bag") == i).select("msno", "is_churn")
+            bag = _class_weights(fit_rows.join(members_i, ["msno", "is_churn"]), churners / (churners + stayers))
+            ML.PRESETS["bagged"].classifier(weight_col="weight").fit(bag).write().overwrite().save(f"{folder}/model-{i}")
+        spark.createDataFrame([(features,)], "features array<string>").coalesce(1).write.mode("overwrite").parquet(f"{folder}/summary")
+    features = spark.read.parquet(f"{folder}/summary").first()[0]
+    models = [GBTClassificationModel.load(f"{folder}/model-{i}") for i in range(n_bags)]
+    return models, features, spark.read.parquet(f"{folder}/rows").where("is_valid")
+
+
+def score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean, deviation and exact quartiles of the scores that each scoring job writes."""
+    jobs = {"churn_scores": churn_scores, "alt_churn_scores": alt_churn_scores,
+            "bagged_churn_scores": bagged_churn_scores, "carry_forward_baseline": carry_forward_baseline}
+    return S.score_distribution({name: job(spark, data_dir) for name, job in jobs.items()})

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lapse.session import run_folder
+from lapse.sources.files import is_folder
+from lapse.sources.tables import table_path
 from lapse.streaming import payment_counts as S
 
 
@@ -12,7 +14,11 @@ def stream_transaction_counts(spark: SparkSession, data_dir: str, out_dir: str |
     """Reads the payment table as a stream until everything available is processed, keeps
     running per-user counts in a table updated in place per user, and returns that table."""
     out_dir = out_dir or run_folder(spark, "stream_transaction_counts")
-    records = S.payment_stream(spark, data_dir, glob="payments.parquet")
+    table = table_path(data_dir, "payments")
+    if is_folder(spark, table):
+        records = S.payment_stream(spark, table)
+    else:
+        records = S.payment_stream(spark, data_dir, glob="payments.parquet")
     query = S.start_running_counts(spark, records, f"{out_dir}/table", f"{out_dir}/checkpoint")
     query.awaitTermination()
     return S.read_counts(spark, f"{out_dir}/table")

@@ -17,6 +17,22 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _fs_path(spark, path)
+    return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory())
+
+
+def file_states(spark: SparkSession, path: str) -> list[str]:
+    """Name, size and modification time of every file of a table, be it one file or a folder.
+    Two equal lists mean that the table has not been written in between."""
+    fs, jpath = _fs_path(spark, path)
+    found, files = [], fs.listFiles(jpath, True)
+    while files.hasNext():
+        status = files.next()
+        found.append(f"{status.getPath()} {status.getLen()} {status.getModificationTime()}")
+    return sorted(found)
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """A folder written by Spark is complete once its ``_SUCCESS`` marker exists."""
     return path_exists(spark, folder.rstrip("/") + "/_SUCCESS")

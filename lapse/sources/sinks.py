@@ -10,14 +10,26 @@ PREDICTION_SCHEMA = T.StructType([T.StructField("msno", T.StringType()),
                                   T.StructField("is_churn", T.DoubleType())])
 
 
+# Headed CSV that keeps texts as they are: outer spaces, quotes, line breaks and empty texts.
+EXACT_CSV = {"header": True, "escape": '"', "emptyValue": '""', "nullValue": "\\N",
+             "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
+def read_exact_csv(spark: SparkSession, path: str, schema: T.StructType, key: str = "msno") -> DataFrame:
+    """Reads files written with ``EXACT_CSV``. ``key`` is never null, so there the mark for a
+    missing value is that very text."""
+    options = EXACT_CSV | {"emptyValue": "", "multiLine": True, "mode": "FAILFAST"}
+    return spark.read.schema(schema).options(**options).csv(path).withColumn(key, F.coalesce(key, F.lit("\\N")))
+
+
 def write_predictions(spark: SparkSession, scores: DataFrame, path: str, score_col: str = "is_churn") -> DataFrame:
     """Writes exactly ``msno, is_churn`` as headed CSV (overwriting) and returns it read back.
 
     Every part file carries the header, so the folder reads back as one table.
     """
     out = scores.select("msno", F.col(score_col).cast("double").alias("is_churn"))
-    out.write.mode("overwrite").option("header", True).csv(path)
-    return spark.read.schema(PREDICTION_SCHEMA).option("header", True).csv(path)
+    out.write.mode("overwrite").options(**EXACT_CSV).csv(path)
+    return read_exact_csv(spark, path, PREDICTION_SCHEMA)
 
 
 def extract_subset(df: DataFrame, ids: DataFrame, path: str, max_rows: int, key: str = "msno") -> DataFrame:

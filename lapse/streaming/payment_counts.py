@@ -74,8 +74,8 @@ def upsert_by_key(updates: DataFrame, table: str, key: str = KEY, buckets: int =
             current = spark.read.schema(staged.schema).parquet(table).where(F.col("bucket").isin(touched))
             merged = current.join(staged.select(key), key, "left_anti").unionByName(staged)
         staging = f"{table}__staging/batch={batch_id}"
-        merged.write.mode("overwrite").partitionBy("bucket").parquet(staging)
-        (spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        merged.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(staging)
+        (spark.read.parquet(staging).repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("bucket").parquet(table))
         remove_own_folder(spark, staging)
     finally:

@@ -71,7 +71,7 @@ def test_backfill_stores_every_family_and_skips_on_rerun(spark, sf001):
         assert n == features[fam]
         assert rows == (train if cutoff == "2017-01-31" else score)
     store = feature_store(spark)
-    folder = store.folder("transaction_features", SPINES["churn_train"], family_params(sf001, "churn_train"))
+    folder = store.folder("transaction_features", SPINES["churn_train"], family_params(spark, sf001, "churn_train"))
     before = sorted(list_files(spark, folder, ".parquet"))
     ingest_jobs.feature_backfill(spark, sf001).collect()
     assert sorted(list_files(spark, folder, ".parquet")) == before

@@ -174,3 +174,16 @@ def test_bagged_scores_average_the_bag_models(spark, sf001):
             for m in models]
     for msno, score in averaged.items():
         assert math.isclose(score, (each[0][msno] + each[1][msno]) / 2, rel_tol=1e-12)
+
+
+def test_bagged_models_beat_the_constant_share(spark, data_root):
+    """At a tenth of the full scale a bag has over 350 rows, enough for trees of this kind."""
+    models, _, valid = model_jobs.bagged_models(spark, f"{data_root}/sf0.1")
+    scores = {r.msno: r.score for r in model_jobs.averaged_scores(models, valid).collect()}
+    held = [(r.is_churn, scores[r.msno]) for r in valid.select("msno", "is_churn").collect()]
+    share = sum(y for y, _ in held) / len(held)
+    assert _log_loss(held) < _log_loss([(y, share) for y, _ in held])
+
+
+def test_cold_start_trees_split_at_small_scale(spark, sf001):
+    assert model_jobs.train_cold_start_model(spark, sf001).select("score").distinct().count() > 1
