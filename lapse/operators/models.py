@@ -129,13 +129,13 @@ def class_counts(df: DataFrame, label: str = "label") -> tuple[int, int]:
 
 
 def fit_or_constant(fit_rows: DataFrame, score_rows: DataFrame, preset: Preset) -> DataFrame:
-    """``(msno, score)`` for ``score_rows`` from a model fitted on ``fit_rows``; without fit
-    rows every score is 0.5, and with a single class it is that class's share (0 or 1)."""
+    """``score_rows`` without their vectors, with a ``score`` from a model fitted on ``fit_rows``;
+    without fit rows every score is 0.5, and with a single class it is that class's share (0 or 1)."""
     p, n = class_counts(fit_rows)
     if p == 0 or n == 0:
         constant = 0.5 if p + n == 0 else p / (p + n)
-        return score_rows.select(KEY, F.lit(float(constant)).alias("score"))
-    return score(preset.classifier().fit(fit_rows), score_rows).select(KEY, "score")
+        return score_rows.drop("features").withColumn("score", F.lit(float(constant)))
+    return score(preset.classifier().fit(fit_rows), score_rows)
 
 
 def split_importances(spark: SparkSession, model: GBTClassificationModel, features: list[str],

@@ -100,6 +100,20 @@ def main_model(spark: SparkSession, data_dir: str, preset: str = "main") -> Main
     return MainModel(fit, features, vectors.where("is_valid"), vectors.where("not is_valid"))
 
 
+def _profile_fill(columns: tuple[str, ...]) -> dict[str, float]:
+    return {c: (-1.0 if c == "gender" else 0.0) for c in columns}
+
+
+def cold_start_training_rows(spark: SparkSession, data_dir: str, columns: tuple[str, ...]) -> DataFrame:
+    """Labelled profile vectors of training users with a profile and no payment up to the
+    training cutoff, written once to the checkpoint folder."""
+    labels = read_table(spark, data_dir, "churn_train")
+    users = _cohort_users(training_cohorts(spark, data_dir), C.PROFILE_ONLY)
+    table = member_features(users, read_table(spark, data_dir, "members")).select("msno", *columns)
+    table = table.join(labels.select("msno", "is_churn").distinct(), "msno")
+    return ML.feature_vectors(table, list(columns), _profile_fill(columns)).checkpoint()
+
+
 def cold_start_scores(spark: SparkSession, data_dir: str, preset: str = "cold",
                       columns: tuple[str, ...] = PROFILE_17) -> DataFrame:
     """Scores for users to score who have a profile but no payments, from a model fitted on
@@ -108,16 +122,11 @@ def cold_start_scores(spark: SparkSession, data_dir: str, preset: str = "cold",
     Without fit rows every score is 0.5; with a single class it is that class's share.
     Missing profile values become 0, except gender, where 0 means female and -1 is used.
     """
-    labels = read_table(spark, data_dir, "churn_train")
-    fit_users = _cohort_users(training_cohorts(spark, data_dir), C.PROFILE_ONLY)
+    fit_rows = cold_start_training_rows(spark, data_dir, columns)
     members = read_table(spark, data_dir, "members")
-    fit_table = member_features(fit_users, members).select("msno", *columns)
-    fit_table = fit_table.join(labels.select("msno", "is_churn").distinct(), "msno")
-    fill = {c: (-1.0 if c == "gender" else 0.0) for c in columns}
-    fit_rows = ML.feature_vectors(fit_table, list(columns), fill).checkpoint()
     score_users = _cohort_users(scoring_cohorts(spark, data_dir), C.PROFILE_ONLY)
     score_rows = ML.feature_vectors(member_features(score_users, members).select("msno", *columns),
-                                    list(columns), fill, keep=("msno",))
+                                    list(columns), _profile_fill(columns), keep=("msno",))
     return ML.fit_or_constant(fit_rows, score_rows, ML.PRESETS[preset])
 
 
@@ -249,7 +258,7 @@ def averaged_scores(models, rows: DataFrame) -> DataFrame:
     for i, m in enumerate(models):
         out = m.transform(out).select(*out.columns, F.col("probability").alias(f"_p{i}"))
     mean = sum(vector_to_array(F.col(f"_p{i}"))[1] for i in range(len(models))) / len(models)
-    return out.select("msno", mean.alias("score"))
+    return out.select(*[c for c in rows.columns if c != "features"], mean.alias("score"))
 
 
 def _class_weights(bag: DataFrame, share: float) -> DataFrame:
@@ -260,24 +269,36 @@ def _class_weights(bag: DataFrame, share: float) -> DataFrame:
     return bag.withColumn("weight", weight)
 
 
+def bagged_training_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
+    """Labelled rows of training users with payment history for the bagged models, and their features."""
+    table = feature_table(spark, data_dir, "churn_train", families=BAGGED_FAMILIES, profile=PROFILE_17)
+    hist = _cohort_users(training_cohorts(spark, data_dir), C.HISTORY)
+    return with_labels(spark, data_dir, table.join(hist, "msno", "left_semi")), feature_columns(table)
+
+
+def fit_bags(fit_rows: DataFrame, n_bags: int = 2) -> list[GBTClassificationModel]:
+    """One model per class-rebalanced bag, its classes weighted back to their share of ``fit_rows``."""
+    churners, stayers = ML.class_counts(fit_rows)
+    bags = R.original_ratio_bags(fit_rows.select("msno", "is_churn"), n_bags=n_bags, seed=SEED)
+    models = []
+    for i in range(n_bags):
+        members = bags.where(F.col("bag") == i).select("msno", "is_churn")
+        bag = _class_weights(fit_rows.join(members, ["msno", "is_churn"]), churners / (churners + stayers))
+        models.append(ML.PRESETS["bagged"].classifier(weight_col="weight").fit(bag))
+    return models
+
+
 def bagged_models(spark: SparkSession, data_dir: str, n_bags: int = 2):
     """Models fitted on bags drawn from the non-held-out history users, with their features and
     the held-out rows for evaluation. They are fitted once for the same input and then stored."""
     folder = _model_folder(spark, data_dir, "bagged") + f"-{n_bags}"
     if not is_complete(spark, f"{folder}/summary"):
-        table = feature_table(spark, data_dir, "churn_train", families=BAGGED_FAMILIES, profile=PROFILE_17)
-        hist = _cohort_users(training_cohorts(spark, data_dir), C.HISTORY)
-        rows = with_labels(spark, data_dir, table.join(hist, "msno", "left_semi"))
-        features = feature_columns(table)
+        rows, features = bagged_training_rows(spark, data_dir)
         split = R.holdout_split(rows, HOLDOUT_FRACTION, SEED)
         ML.feature_vectors(split, features, MISSING, keep=("msno", "is_churn", "is_valid")).write.mode("overwrite").parquet(f"{folder}/rows")
         fit_rows = spark.read.parquet(f"{folder}/rows").where("not is_valid")
-        churners, stayers = ML.class_counts(fit_rows)
-        bags = R.original_ratio_bags(fit_rows.select("msno", "is_churn"), n_bags=n_bags, seed=SEED)
-        for i in range(n_bags):
-            members_i = bags.where(F.col("bag") == i).select("msno", "is_churn")
-            bag = _class_weights(fit_rows.join(members_i, ["msno", "is_churn"]), churners / (churners + stayers))
-            ML.PRESETS["bagged"].classifier(weight_col="weight").fit(bag).write().overwrite().save(f"{folder}/model-{i}")
+        for i, model in enumerate(fit_bags(fit_rows, n_bags)):
+            model.write().overwrite().save(f"{folder}/model-{i}")
         spark.createDataFrame([(features,)], "features array<string>").coalesce(1).write.mode("overwrite").parquet(f"{folder}/summary")
     features = spark.read.parquet(f"{folder}/summary").first()[0]
     models = [GBTClassificationModel.load(f"{folder}/model-{i}") for i in range(n_bags)]

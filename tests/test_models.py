@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from lapse.operators import models as ML
 from lapse.operators import selection as FS
-from lapse.plans import model_jobs, model_jobs_sql
+from lapse.operators.sampling import holdout_split
+from lapse.plans import model_comparison, model_jobs, model_jobs_sql
+from lapse.plans.cohort_jobs import training_cohorts
 from lapse.plans.families import stored_family
 from tests.helpers import assert_same_rows, duckdb_with_tables
 
@@ -187,3 +189,20 @@ def test_bagged_models_beat_the_constant_share(spark, data_root):
 
 def test_cold_start_trees_split_at_small_scale(spark, sf001):
     assert model_jobs.train_cold_start_model(spark, sf001).select("score").distinct().count() > 1
+
+
+def test_model_comparison_uses_the_same_unseen_users(spark, sf001):
+    rows = {r.model: r for r in model_comparison.cohort_held_out_log_loss(spark, sf001).collect()}
+    assert set(rows) == {"main", "alt", "bagged", "cold_start"}
+    pairs = spark.read.parquet(f"{sf001}/churn_train.parquet").select("msno", "is_churn").distinct()
+    pairs = holdout_split(pairs.join(training_cohorts(spark, sf001), "msno"), 0.2, model_jobs.SEED)
+    for r in rows.values():
+        mine = pairs.where(F.col("cohort") == r.cohort)
+        held = [x.is_churn for x in mine.where("is_valid").collect()]
+        share = mine.where("not is_valid").agg(F.avg("is_churn")).first()[0]
+        assert r.rows == len(held) and r.cohort == ("profile_only" if r.model == "cold_start" else "history")
+        if held:
+            assert r.log_loss > 0
+            assert math.isclose(r.constant_log_loss, _log_loss([(y, share) for y in held]), rel_tol=1e-9)
+        else:
+            assert r.log_loss is None and r.constant_log_loss is None
