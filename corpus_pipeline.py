@@ -35,8 +35,11 @@ def select_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Removes lines that ten or more documents share; documents left without text go."""
-    return _documents(drop_shared_lines(docs, min_docs=10).where(F.col("text").rlike(r"\S")), docs.columns)
+    """Removes lines that ten or more documents share. A document of such lines only is a copy of
+    others and stays whole, so that the next stage can keep one of them; those without text go."""
+    cleaned = drop_shared_lines(docs.withColumn("_whole", F.col("text")), min_docs=10)
+    text = F.when(F.col("text").rlike(r"\S"), F.col("text")).otherwise(F.col("_whole"))
+    return _documents(cleaned.withColumn("text", text).where(F.col("text").rlike(r"\S")), docs.columns)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
