@@ -22,7 +22,8 @@ MAX_REPEATED = 50  # percent of the words that may stand in repeated runs of thr
 SYMBOLS = r"[#*$%&|<>]"
 CLASSES = ("upper", "digit", "sign", "other")
 MAX_CLASS_DISTANCE = 0.25
-MAX_WORD_DISTANCE = 0.5
+MAX_WORD_DISTANCE = 0.3  # for endless texts; one without any common word is about 0.4 away
+SHORT_TEXT = 10.0  # a text of n words may be SHORT_TEXT / n further away, as few words make a rough histogram
 
 
 def _count(text: Column, pattern: str) -> Column:
@@ -144,7 +145,8 @@ def apply_quality_rules(docs: DataFrame, references: References) -> DataFrame:
 
     Returns the rows and columns of ``docs`` with n_words, word_chars, n_symbols, n_dup_lines,
     n_repeat_words, base_failed, class_distance, word_distance and kept added or replaced. The
-    distances are those to the nearest language, whatever the text's own label says. A text with
+    distances are those to the nearest language, whatever the text's own label says; the longer a
+    text, the nearer its words must be. A text with
     fewer than 50 words (null and empty ones have none), or half of its words in repeated runs,
     fails the base rules and has no distances. Without references only the base rules apply.
     """
@@ -162,6 +164,7 @@ def apply_quality_rules(docs: DataFrame, references: References) -> DataFrame:
         measurable = F.when(~F.col("base_failed"), 1.0)
         near = {"class_distance": classes * measurable, "word_distance": words * measurable}
     rows = rows.withColumns(near)
-    close = (F.coalesce("class_distance", F.lit(0.0)) <= MAX_CLASS_DISTANCE) & (F.coalesce("word_distance", F.lit(0.0)) <= MAX_WORD_DISTANCE)
+    max_word_distance = F.lit(MAX_WORD_DISTANCE) + F.lit(SHORT_TEXT) / F.greatest("n_words", F.lit(LEAST_WORDS))
+    close = (F.coalesce("class_distance", F.lit(0.0)) <= MAX_CLASS_DISTANCE) & (F.coalesce("word_distance", F.lit(0.0)) <= max_word_distance)
     rows = rows.withColumn("kept", ~F.col("base_failed") & close)
     return rows.select(*[F.col("_doc").getField(c).alias(c) for c in docs.columns if c not in added], *added)

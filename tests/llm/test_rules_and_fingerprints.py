@@ -39,6 +39,22 @@ def test_counts_and_verdicts(spark):
     assert apply_quality_rules(docs.limit(0), References(docs.limit(0))).count() == 0
 
 
+def test_long_texts_without_common_words_are_dropped(spark):
+    rng = random.Random(13)
+
+    def words(n, syllables):
+        return ["".join(rng.choice("bdfgklmnprst") + rng.choice("aeiou") for _ in range(syllables)) for _ in range(n)]
+
+    # A made-up language whose 48 commonest words are 28% of its texts, and made-up texts without them.
+    common = words(48, 2)
+    known = [" ".join(rng.choice(common) if rng.random() < 0.28 else w for w in words(n, 4)) for n in [60, 150, 300, 900] * 40]
+    unknown = [" ".join(words(n, 4)) for n in [250, 400, 900, 3_000] * 5]
+    references = References(documents(spark, known))
+    rows = apply_quality_rules(documents(spark, known + unknown), references).orderBy("doc_id").collect()
+    assert not any(r.base_failed for r in rows)
+    assert [r.kept for r in rows] == [True] * len(known) + [False] * len(unknown)
+
+
 def test_equal_roots_mean_equal_texts_and_branches_locate_edits(spark):
     rng = random.Random(9)
     base = "\n".join(sentence(rng, 20) for _ in range(6)) + "\n\n" + sentence(rng, 9)
