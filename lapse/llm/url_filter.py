@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 from functools import lru_cache
+from urllib.parse import unquote
 
 import ahocorasick
 import pandas as pd
@@ -39,13 +41,17 @@ def _automaton(strict: tuple[str, ...], soft: tuple[str, ...]) -> ahocorasick.Au
 
 def term_hits(url: str, strict: tuple[str, ...] = STRICT, soft: tuple[str, ...] = SOFT) -> tuple[int, int]:
     """How many different strict and soft terms a URL holds as whole words: no letter or digit may
-    stand directly before or after a term."""
-    url = url.lower()
+    stand directly before or after a term. Percent-encoded characters count as what they stand for.
+    Soft terms of one letter don't count in the query string and fragment, where ``ref=x`` is common."""
+    parameters = re.search("[?#]|$", url).start()
+    address = unquote(url[:parameters]).lower()
+    url = address + unquote(url[parameters:]).lower()
     found = set()
     for end, (term, is_strict) in _automaton(strict, soft).iter(url):
         start = end - len(term) + 1
         if not (start and url[start - 1].isalnum()) and not url[end + 1:end + 2].isalnum():
-            found.add((term, is_strict))
+            if is_strict or len(term) > 1 or end < len(address):
+                found.add((term, is_strict))
     n_strict = sum(is_strict for _, is_strict in found)
     return n_strict, len(found) - n_strict
 
@@ -62,11 +68,11 @@ def judge_urls(pages: DataFrame, rules: Iterable[tuple[str, str]] = (), url: str
     ``rules`` is a short list of (allow or block, prefix) with prefixes like ``example.com/en/``.
     A rule fits its host and all subdomains if the URL's path starts with its own; the longest
     that fits decides. Without one, a URL is blocked for one strict term or ``soft_hits``
-    different soft terms in its host and path.
+    different soft terms anywhere in it, query string and fragment included.
 
     Returns the rows and columns of ``pages`` with host, path, rule (null if none fits),
     strict_terms, soft_terms (0 where a rule decides) and verdict added or replaced. A null URL,
-    or one without ``://``, has an empty host and path and is allowed.
+    or one without ``://``, has an empty host and path, so no rule fits; a null one is allowed.
     """
     address = F.coalesce(F.col(url), F.lit(""))
     pattern = r"(?s)^.*?://([^/?#]*)([^?#]*)"
@@ -85,7 +91,7 @@ def judge_urls(pages: DataFrame, rules: Iterable[tuple[str, str]] = (), url: str
     def count(urls: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([term_hits(u, strict, soft) if u else (0, 0) for u in urls], columns=["strict", "soft"])
 
-    rows = rows.withColumn("_hits", count(F.when(F.col("rule").isNull(), F.concat("host", "path"))))
+    rows = rows.withColumn("_hits", count(F.when(F.col("rule").isNull(), F.col("_page").getField(url))))
     suspicious = (F.col("_hits.strict") > 0) | (F.col("_hits.soft") >= soft_hits)
     added = ["host", "path", "rule", "strict_terms", "soft_terms", "verdict"]
     return rows.select(*[F.col("_page").getField(c).alias(c) for c in pages.columns if c not in added], "host", "path", "rule",

@@ -68,7 +68,14 @@ def test_urls(spark):
         "http://free.org/pills": ("free.org", "/pills", None, "block"),
         "http://free.org/free": ("free.org", "/free", None, "allow"),
         "http://essex.org/sussex/adopt": ("essex.org", "/sussex/adopt", None, "allow"),
-        "mailto:free-casino": ("", "", None, "allow"), "": ("", "", None, "allow"), None: ("", "", None, "allow"),
+        "http://site.org/search?q=porn": ("site.org", "/search", None, "block"),
+        "http://site.org/a?q=free%20pills#top": ("site.org", "/a", None, "block"),
+        "http://site.org/a#poker": ("site.org", "/a", None, "block"),
+        "http://free.org/a?ref=x": ("free.org", "/a", None, "allow"),
+        "http://free.org/x": ("free.org", "/x", None, "block"),
+        "casino-win.example.com/en/1": ("", "", None, "block"),
+        "site.org/en/1": ("", "", None, "allow"),
+        "mailto:free-casino": ("", "", None, "block"), "": ("", "", None, "allow"), None: ("", "", None, "allow"),
     }
     pages = spark.createDataFrame([(u, "kept", 1) for u in urls] * 2, "url string, other string, host int")
     got = judge_urls(pages, rules).collect()
