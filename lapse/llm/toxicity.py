@@ -20,7 +20,6 @@ from lapse.llm.samples import labelled_texts
 from lapse.llm.staging import staged
 
 LABELLED = 50_000  # labelled documents used, in the order of a hash of their ids
-TERMS = 2_000  # terms kept, by weight
 CHANCE = 14.0  # minus the log of the chance that a harmless term is spread over the labels like that
 LEAST_WEIGHT = 2.5  # log odds of a toxic document that a term must add
 STEMS = range(4, 12)
@@ -136,12 +135,15 @@ def learn_terms(sample: DataFrame) -> tuple[dict[str, float], frozenset[str]]:
     surprise = (F.col("toxic") * F.log(F.col("toxic") / n / base)
                 + F.when(F.col("clean") > 0, F.col("clean") * F.log(F.col("clean") / n / (1 - base))).otherwise(0.0))
     best = (counts.where("toxic > 0").withColumn("weight", weight)
-            .where((F.col("weight") >= LEAST_WEIGHT) & (surprise >= CHANCE)).orderBy(F.desc("weight"), "term").limit(TERMS))
-    weights = {r.term: r.weight for r in best.collect()}
+            .where((F.col("weight") >= LEAST_WEIGHT) & (surprise >= CHANCE)).orderBy(F.desc("weight"), "term"))
+    weights = {r.term: r.weight for r in best.collect()}  # bounded: each needs several texts of the sample
     # A beginning says nothing beyond the whole word that it always belongs to.
-    whole = {t for t in weights if not t.endswith("*")}
-    weights = {t: w for t, w in weights.items()
-               if not (t.endswith("*") and any(x.startswith(t[:-1]) and weights[x] >= w - 0.01 for x in whole))}
+    heaviest: dict[str, float] = {}
+    for term, w in weights.items():
+        if not term.endswith("*"):
+            for beginning in {term[:k] for k in STEMS}:
+                heaviest[beginning] = max(w, heaviest.get(beginning, w))
+    weights = {t: w for t, w in weights.items() if not (t.endswith("*") and heaviest.get(t[:-1], -np.inf) >= w - 0.01)}
     trie = FuzzyTrie(weights)
 
     @F.pandas_udf("boolean")

@@ -6,7 +6,7 @@ import pytest
 
 from lapse.llm.importance import resample, top_threshold
 from lapse.llm.languages import code_lengths, fit_languages, identify_languages
-from lapse.llm.toxicity import FuzzyTrie, score_toxicity
+from lapse.llm.toxicity import FuzzyTrie, learn_terms, score_toxicity
 
 from .texts import documents, odd_texts, sentence
 
@@ -55,6 +55,16 @@ def test_trie_accepts_exactly_one_edit():
     assert [stems.match(w)[0] for w in ("bad", "badly", "bax", "abadly")] == [0, 1.5, 0, 0]
 
 
+def test_rare_terms_are_learned_beside_many_frequent_ones(spark):
+    """The terms are made up for the test."""
+    rng = random.Random(14)
+    frequent = {"".join(rng.choice("bdfgklmnprst") + rng.choice("aeiou") for _ in range(7)) for _ in range(300)}
+    toxic = [" ".join(sorted(frequent)) + " zyxwv" * (i % 2) for i in range(60)]
+    sample = spark.createDataFrame([(t, 1) for t in toxic] + [("harmless words", 0)] * 60, "text string, label int")
+    weights, _ = learn_terms(sample)
+    assert frequent | {"zyxwv"} <= set(weights)
+
+
 def test_toxicity_finds_misspelt_terms_and_spares_quotations(spark):
     """The terms are made up for the test."""
     rng = random.Random(4)
