@@ -1,22 +1,25 @@
 """The operators applied to the tables of a data folder, with production settings.
 
 Every job takes a session and the folder and reads its whole tables (``documents``, ``labels``,
-``pages``), each stored as ``<name>.parquet``.
+``pages``, ``benchmark``), each stored as ``<name>.parquet``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapse.llm.alignment import align_tokenizers
 from lapse.llm.importance import resample
 from lapse.llm.languages import identify_languages
+from lapse.llm.licenses import scan_licenses
 from lapse.llm.line_runs import drop_shared_lines
 from lapse.llm.mixing import cyclic_weights, mix_sources, word_count
 from lapse.llm.near_duplicates import near_duplicates
 from lapse.llm.packing import pack_documents
 from lapse.llm.quality_rules import References, apply_quality_rules
 from lapse.llm.staging import staged
+from lapse.llm.target_sampling import draw_like
 from lapse.llm.toxicity import score_toxicity
 from lapse.llm.url_filter import judge_urls
 from lapse.sources.tables import table_path
@@ -25,6 +28,9 @@ from lapse.sources.tables import table_path
 URL_RULES = (("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"),
              ("block", "net/es/"), ("block", "net/fr/"))
 
+# Phrases whose every place is reported, next to what the signature rules find.
+LICENSE_PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
+
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
@@ -91,3 +97,30 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allows or blocks every page by its URL."""
     pages = _table(spark, data_dir, "pages").select("page_id", "url")
     return judge_urls(pages, URL_RULES).drop("url")
+
+
+def target_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draws a tenth of all documents of 20 words or more, those that resemble the benchmark texts first."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return draw_like(docs, _table(spark, data_dir, "benchmark"), percent=10, longest=1, buckets=10_000, least_words=20, seed=2024)
+
+
+def _joined_labels(detections: Column) -> Column:
+    return F.array_join(F.array_sort(F.array_distinct(F.transform(detections, lambda d: d["label"]))), ",")
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence notices of every document: places of the fixed phrases, and the labels of all detections."""
+    found = scan_licenses(_table(spark, data_dir, "documents").select("doc_id", "text"), LICENSE_PHRASES)
+    found = found.withColumn("base", F.filter("detections", lambda d: d["rank"] == 0))
+    starts = F.transform("base", lambda d: d["first_word"].cast("long"))
+    return found.select("doc_id", "n_words", F.size("base").cast("long").alias("n_base"), F.array_min(starts).alias("first_word"),
+                        F.array_max(starts).alias("last_word"), _joined_labels(F.col("base")).alias("base_labels"),
+                        _joined_labels(F.col("detections")).alias("labels"), "score")
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies cover every document, with a digest of the aligned groups."""
+    aligned = align_tokenizers(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return aligned.withColumn("groups_sha256", digest).drop("groups")
