@@ -19,6 +19,11 @@ def as_date(value) -> dt.date:
     return dt.date.fromisoformat(str(value))
 
 
+def cutoff_day(value) -> Column:
+    """A cutoff as a DATE column; a column, which may differ per row, stays as it is."""
+    return value if isinstance(value, Column) else F.lit(as_date(value))
+
+
 def date_key(value) -> int:
     """The ``yyyyMMdd`` integer of a date; integer keys sort like the dates they encode."""
     d = as_date(value)
@@ -46,4 +51,4 @@ def is_month_end(col: Column | str) -> Column:
 def days_before(cutoff, col: Column | str) -> Column:
     """Whole days from ``col`` up to the cutoff (cutoff minus date)."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.datediff(F.lit(as_date(cutoff)), c)
+    return F.datediff(cutoff_day(cutoff), c)

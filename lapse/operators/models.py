@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import SparkContext
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -112,14 +113,29 @@ class FitResult:
     valid_losses: list[float]
 
 
+def first_trees(model: GBTClassificationModel, rounds: int) -> GBTClassificationModel:
+    """The model as it was after ``rounds`` rounds. Boosting only ever adds trees, so this equals a
+    fit with fewer rounds and the same seed."""
+    trees, weights = model._call_java("trees"), model.treeWeights[:rounds]
+    jvm = SparkContext._active_spark_context._jvm
+    kind = jvm.org.apache.spark.ml.regression.DecisionTreeRegressionModel
+    tree_array = SparkContext._gateway.new_array(kind, rounds)
+    weight_array = SparkContext._gateway.new_array(SparkContext._gateway.jvm.double, rounds)
+    for i in range(rounds):
+        tree_array[i], weight_array[i] = trees[i], float(weights[i])
+    cut = jvm.org.apache.spark.ml.classification.GBTClassificationModel(
+        f"{model.uid}_{rounds}", tree_array, weight_array, model.numFeatures, model.numClasses)
+    return model._copyValues(GBTClassificationModel(cut))
+
+
 def fit_with_early_stop(fit_rows: DataFrame, valid_rows: DataFrame, preset: Preset) -> FitResult:
     """Fits up to ``preset.rounds`` rounds, finds where the held-out loss stopped improving,
-    and refits with the best number of rounds (the same seed gives the same first trees)."""
+    and keeps the trees up to the best round."""
     full = preset.classifier().fit(fit_rows)
     train_losses = round_losses(full, fit_rows)
     valid_losses = round_losses(full, valid_rows)
     best, last = stopping_round(valid_losses)
-    model = full if best == len(valid_losses) else preset.classifier(rounds=best).fit(fit_rows)
+    model = full if best == len(valid_losses) else first_trees(full, best)
     return FitResult(model, best, last, train_losses[:last], valid_losses[:last])
 
 

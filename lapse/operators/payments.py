@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapse.functions.columns import differs, flag, nullif_zero, ratio, same
-from lapse.functions.dates import as_date, date_key, days_before, is_month_end, is_month_start, parse_int_date
+from lapse.functions.dates import as_date, cutoff_day, date_key, days_before, is_month_end, is_month_start, parse_int_date
 from lapse.operators.keys import hot_keys, key_filter
 from lapse.session import shared_dir
 
@@ -236,11 +236,10 @@ def latest_date_flags(cutoff) -> Family:
 
     Without any valid expiry date the cutoff stands in; without events all four are NULL.
     """
-    t = as_date(cutoff)
     aggs = {"trans_date_max": F.max("transaction_date"),
             "exp_date_max": F.max("membership_expire_date")}
     has_rows = _a("trans_date_max").isNotNull()
-    exp = F.coalesce(_a("exp_date_max"), F.lit(t))
+    exp = F.coalesce(_a("exp_date_max"), cutoff_day(cutoff))
     outputs = [F.when(has_rows, flag(is_month_start(_a("trans_date_max")))).alias("trans_date_max_is_month_start"),
                F.when(has_rows, flag(is_month_end(_a("trans_date_max")))).alias("trans_date_max_is_month_end"),
                F.when(has_rows, flag(is_month_start(exp))).alias("exp_date_max_is_month_start"),
@@ -354,9 +353,14 @@ def chunked_sequence(events: DataFrame, chunks: int | None = None, fields=FIELDS
 
 
 def payment_features(spine: DataFrame, events: DataFrame, families: list[Family],
-                     hot_events: int = HOT_EVENTS) -> DataFrame:
+                     hot_events: int = HOT_EVENTS, cutoffs: tuple = ()) -> DataFrame:
     """One row per spine user with the outputs of ``families`` over that user's events.
 
+    With ``cutoffs``, one pass serves several dates: the spine has a ``cutoff`` column with one of
+    them, ``events`` reach to the latest, the families are given ``F.col("cutoff")``, and each spine row sees
+    its user's events up to its own cutoff. The spine's columns are then kept. An event's
+    predecessors are the same at every cutoff, so they are found once.
+
     ``spine`` holds distinct ``msno``; ``events`` comes from ``payment_events`` (repeated
     records included; each record counts once). Without sequence features, records are
     de-duplicated on ``(msno, seq)`` and aggregated with map-side partial aggregation, so no
@@ -369,21 +373,30 @@ def payment_features(spine: DataFrame, events: DataFrame, families: list[Family]
     for fam in families:
         aggs.update(fam.aggs)
     exprs = [e.alias(f"a_{n}") for n, e in aggs.items()]
+    keys = [KEY, "cutoff"] if cutoffs else [KEY]
+
+    def summed(rows: DataFrame) -> DataFrame:
+        if cutoffs:
+            seen_by = F.filter(F.array(*map(cutoff_day, cutoffs)), lambda c: F.col("transaction_date") <= c)
+            rows = rows.withColumn("cutoff", F.explode(seen_by))
+        return rows.groupBy(*keys).agg(*exprs)
+
     if not any(f.needs_sequence for f in families):
-        per_user = events.dropDuplicates([KEY, "seq"]).groupBy(KEY).agg(*exprs)
+        per_user = summed(events.dropDuplicates([KEY, "seq"]))
     else:
         heavy, n_heavy = hot_keys(events, KEY, hot_events)
         if n_heavy == 0:
-            per_user = with_sequence(distinct_records(events)).groupBy(KEY).agg(*exprs)
+            per_user = summed(with_sequence(distinct_records(events)))
         else:
             heavy = key_filter(heavy, n_heavy)
             light = distinct_records(events.join(heavy, KEY, "left_anti"))
-            light_users = with_sequence(light).groupBy(KEY).agg(*exprs)
+            light_users = summed(with_sequence(light))
             heavy_rows = events.join(heavy, KEY, "left_semi").dropDuplicates([KEY, "seq"])
-            heavy_users = chunked_sequence(heavy_rows).groupBy(KEY).agg(*exprs)
+            heavy_users = summed(chunked_sequence(heavy_rows))
             per_user = light_users.unionByName(heavy_users)
-    joined = spine.select(KEY).join(per_user, KEY, "left")
-    return joined.select(KEY, *[o for fam in families for o in fam.outputs])
+    kept = spine.columns if cutoffs else [KEY]
+    joined = spine.select(*kept).join(per_user, keys, "left")
+    return joined.select(*kept, *[o for fam in families for o in fam.outputs])
 
 
 def transaction_feature_families(cutoff) -> list[Family]:

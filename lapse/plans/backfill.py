@@ -1,11 +1,11 @@
 """Backfill of the five stored feature families for several (spine, cutoff) pairs.
 
-Families that share an input are computed together: both payment families come out of one
-fused window-and-aggregate pass over the payments, and the three usage families out of one
-conditional aggregate over the logs. The fused per-user table is written once to a staging
-folder (cutting the lineage), and each missing family is stored from it, so every input is
-scanned once per spine. Stored snapshots are skipped, so a rerun after a stop finishes only
-what is missing and leaves complete snapshots untouched.
+Families that share an input are computed together, for all spines at once: the payment
+families of every cutoff come out of one window over the payments, the usage families out of one
+conditional aggregate over the logs. However many user lists there are, each input is scanned
+once for the features, and its user ids once more to find users who need a split. The per-user
+rows are written to a staging folder (cutting the lineage), and each missing family is stored
+from them. Stored snapshots are skipped, so a rerun after a stop finishes only what is missing.
 """
 
 from __future__ import annotations
@@ -36,61 +36,72 @@ def _stage(spark: SparkSession, df: DataFrame, name: str) -> tuple[DataFrame, st
     return spark.read.parquet(path), path
 
 
-def store_missing(spark: SparkSession, data_dir: str, spine: str, cutoff: dt.date,
+def store_missing(spark: SparkSession, data_dir: str, spines: dict[str, dt.date],
                   families=FAMILIES, store: FeatureStore | None = None) -> None:
-    """Builds and stores those of ``families`` that the store lacks for the spine at the
-    cutoff, computing the payment families in one pass and the usage families in another."""
+    """Builds and stores those of ``families`` that the store lacks for each spine at its cutoff.
+    One pass over the payments and one over the logs serve all spines."""
     store = store or feature_store(spark)
-    _store_missing(spark, data_dir, spine, cutoff, families, store,
-                   read_table(spark, data_dir, "payments"), read_table(spark, data_dir, "user_logs"))
-
-
-def _store_missing(spark, data_dir, spine, cutoff, families, store, payments, logs) -> None:
-    params = family_params(spark, data_dir, spine)
-    missing = [f for f in families if not store.has(f, cutoff, params)]
-    if not missing:
-        return
-    users = spine_users(spark, data_dir, spine)
-    pay_missing = [f for f in PAYMENT_FAMILIES if f in missing]
-    if pay_missing:
-        x1 = P.transaction_feature_families(cutoff)
-        x2 = P.transaction_dynamics_families(cutoff)
-        fused = P.payment_features(users, P.payment_events(payments, cutoff), x1 + x2)
-        staged, path = _stage(spark, fused, f"payments_{spine}")
-        n1 = 1 + sum(len(f.outputs) for f in x1)
-        cols = {"transaction_features": staged.columns[:n1],
-                "transaction_dynamics": ["msno"] + staged.columns[n1:]}
-        for fam in pay_missing:
-            store.write(staged.select(*cols[fam]), fam, cutoff, params)
+    params = {spine: family_params(spark, data_dir, spine) for spine in spines}
+    missing = {spine: [f for f in families if not store.has(f, cutoff, params[spine])] for spine, cutoff in spines.items()}
+    lacking = {spine: cutoff for spine, cutoff in spines.items() if set(PAYMENT_FAMILIES) & set(missing[spine])}
+    if lacking:
+        rows, path = _stage(spark, _payment_rows(spark, data_dir, lacking), "payments")
+        first = 3 + sum(len(f.outputs) for f in P.transaction_feature_families(F.col("cutoff")))
+        columns = {"transaction_features": rows.columns[3:first], "transaction_dynamics": rows.columns[first:]}
+        for spine, cutoff in lacking.items():
+            for fam in set(PAYMENT_FAMILIES) & set(missing[spine]):
+                own = rows.where(F.col("spine") == spine).select("msno", *columns[fam])
+                store.write(own, fam, cutoff, params[spine])
         remove_own_folder(spark, path)
-    use_missing = [f for f in USAGE_WINDOWS if f in missing]
-    if use_missing:
-        windows = tuple(w for f in use_missing for w in USAGE_WINDOWS[f])
-        staged, path = _stage(spark, U.usage_window_stats(users, logs, cutoff, windows), f"usage_{spine}")
-        for fam in use_missing:
-            names = {w[0] for w in USAGE_WINDOWS[fam]}
-            cols = ["msno"] + [c for c in staged.columns if any(c.startswith(n + "_") for n in names)]
-            store.write(staged.select(*cols), fam, cutoff, params)
+    lacking = {spine: cutoff for spine, cutoff in spines.items() if set(USAGE_WINDOWS) & set(missing[spine])}
+    if lacking:
+        rows, path = _stage(spark, _usage_rows(spark, data_dir, lacking, missing), "usage")
+        for spine, cutoff in lacking.items():
+            own = rows.join(spine_users(spark, data_dir, spine), "msno", "left_semi")
+            for fam in set(USAGE_WINDOWS) & set(missing[spine]):
+                names = tuple(f"{spine}__{w[0]}_" for w in USAGE_WINDOWS[fam])
+                columns = [F.col(c).alias(c.removeprefix(f"{spine}__")) for c in rows.columns if c.startswith(names)]
+                store.write(own.select("msno", *columns), fam, cutoff, params[spine])
         remove_own_folder(spark, path)
 
 
+def _payment_rows(spark: SparkSession, data_dir: str, spines: dict[str, dt.date]) -> DataFrame:
+    """msno, spine, cutoff and both payment families, one row per spine and user."""
+    users = None
+    for spine, cutoff in spines.items():
+        own = spine_users(spark, data_dir, spine).select("msno", F.lit(spine).alias("spine"), F.lit(cutoff).alias("cutoff"))
+        users = own if users is None else users.unionByName(own)
+    events = P.payment_events(read_table(spark, data_dir, "payments"), max(spines.values()))
+    at = F.col("cutoff")
+    return P.payment_features(users, events, P.transaction_feature_families(at) + P.transaction_dynamics_families(at),
+                              cutoffs=tuple(sorted(set(spines.values()))))
+
+
+def _usage_rows(spark: SparkSession, data_dir: str, spines: dict[str, dt.date], missing: dict[str, list[str]]) -> DataFrame:
+    """The missing usage statistics of all spines per user of any. Every spine's windows are counted
+    back from the earliest cutoff, so those of a later one may end after it."""
+    base, windows, users = min(spines.values()), [], None
+    for spine, cutoff in spines.items():
+        later = (cutoff - base).days
+        windows += [(f"{spine}__{name}", start - later, end - later) for fam in USAGE_WINDOWS if fam in missing[spine]
+                    for name, start, end in USAGE_WINDOWS[fam]]
+        own = spine_users(spark, data_dir, spine)
+        users = own if users is None else users.union(own)
+    return U.usage_window_stats(users.distinct(), read_table(spark, data_dir, "user_logs"), base, tuple(windows))
+
+
 def backfill_families(spark: SparkSession, data_dir: str, spines: dict[str, dt.date],
                       store: FeatureStore | None = None) -> DataFrame:
     """Stores every missing family for each spine at its cutoff and returns, per family and
     cutoff, the stored rows and feature count."""
     store = store or feature_store(spark)
-    payments = read_table(spark, data_dir, "payments")
-    logs = read_table(spark, data_dir, "user_logs")
-    summaries = []
+    store_missing(spark, data_dir, spines, FAMILIES, store)
+    out = None
     for spine, cutoff in spines.items():
-        params = family_params(spark, data_dir, spine)
-        _store_missing(spark, data_dir, spine, cutoff, FAMILIES, store, payments, logs)
         for fam in FAMILIES:
-            rows = store.read(fam, cutoff, params)
-            summaries.append(rows.agg(F.count("*").alias("rows")).select(
+            rows = store.read(fam, cutoff, family_params(spark, data_dir, spine))
+            summary = rows.agg(F.count("*").alias("rows")).select(
                 F.lit(fam).alias("family"), F.lit(cutoff).alias("cutoff"), "rows",
-                F.lit(len(rows.columns) - 1).alias("features")))
-    out = summaries[0]
-    for s in summaries[1:]:
-        out = out.unionByName(s)
+                F.lit(len(rows.columns) - 1).alias("features"))
+            out = summary if out is None else out.unionByName(summary)
     return out

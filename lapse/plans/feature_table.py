@@ -34,7 +34,7 @@ def feature_table(spark: SparkSession, data_dir: str, spine: str = "churn_train"
     """One row per spine user: the stored families (built when absent) joined on ``msno``,
     then the profile features (all 20 by default)."""
     cutoff = cutoff or SPINES[spine]
-    store_missing(spark, data_dir, spine, cutoff, families)
+    store_missing(spark, data_dir, {spine: cutoff}, families)
     out = spine_users(spark, data_dir, spine)
     for fam in families:
         out = out.join(stored_family(spark, data_dir, fam, spine, cutoff), "msno", "left")

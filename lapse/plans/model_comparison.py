@@ -24,7 +24,7 @@ def _unseen_and_others(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     return split.where("is_valid").drop("is_valid"), split.where("not is_valid").drop("is_valid")
 
 
-def _early_stopped(others: DataFrame, unseen: DataFrame, preset: str) -> DataFrame:
+def early_stopped_scores(others: DataFrame, unseen: DataFrame, preset: str) -> DataFrame:
     """Scores from a model whose early stop watches a fifth of the other users."""
     split = R.holdout_split(others, J.HOLDOUT_FRACTION, STOPPING_SEED)
     fit_rows, watched = split.where("not is_valid"), split.where("is_valid")
@@ -68,7 +68,7 @@ def cohort_held_out_log_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     candidates = [c for c in rows.columns if c not in ("msno", "is_churn")]
     features = FS.drop_dominated_features(_unseen_and_others(rows)[1], candidates)
     unseen, others = stored(ML.feature_vectors(rows, features), "history")
-    found = [_losses(name, C.HISTORY, _early_stopped(others, unseen, name), others) for name in ("main", "alt")]
+    found = [_losses(name, C.HISTORY, early_stopped_scores(others, unseen, name), others) for name in ("main", "alt")]
 
     table, features = J.bagged_training_rows(spark, data_dir)
     unseen, others = stored(ML.feature_vectors(table, features, J.MISSING), "bagged")

@@ -23,7 +23,7 @@ from lapse.operators import scoring as S
 from lapse.operators.members import member_features
 from lapse.operators import selection as FS
 from lapse.plans.cohort_jobs import scoring_cohorts, training_cohorts
-from lapse.plans.families import input_state, spine_users, stored_family
+from lapse.plans.families import FEATURE_VERSION, input_state, spine_users, stored_family
 from lapse.plans.feature_table import (BAGGED_FAMILIES, PROFILE_6, PROFILE_17, feature_columns,
                                        feature_table, with_labels)
 from lapse.plans.scoring_jobs import carry_forward_baseline
@@ -47,7 +47,7 @@ def _cohort_users(cohorts: DataFrame, cohort: str) -> DataFrame:
 
 
 # Part of every stored model's key: raise it when the fitting changes.
-MODEL_VERSION = 1
+MODEL_VERSION = 2
 SUMMARY = ("features array<string>, best_round int, last_round int, train_losses array<double>, "
            "valid_losses array<double>")
 
@@ -73,7 +73,8 @@ def history_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def _model_folder(spark: SparkSession, data_dir: str, name: str) -> str:
     """Where a fitted model is stored: a changed input table or setting gives another folder."""
     inputs = input_state(spark, data_dir, "churn_train", "payments", "user_logs", "members")
-    key = params_key({"inputs": inputs, "settings": str(ML.PRESETS[name]), "version": MODEL_VERSION})
+    key = params_key({"inputs": inputs, "settings": str(ML.PRESETS[name]), "version": MODEL_VERSION,
+                      "features": FEATURE_VERSION})
     return store_folder(spark, f"models/{name}-{key}")
 
 

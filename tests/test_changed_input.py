@@ -12,7 +12,7 @@ from tests.helpers import assert_same_rows, duckdb_with_tables, same_rows
 
 def test_a_changed_table_is_read_anew_and_an_unchanged_one_is_not(spark, sf001, tmp_path):
     data = str(tmp_path / "data")
-    shutil.copytree(sf001, data)
+    shutil.copytree(sf001, data, copy_function=shutil.copyfile)  # contents only: the tables may be read-only
 
     def stored():
         return list_files(spark, feature_store(spark).folder(
