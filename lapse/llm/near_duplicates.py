@@ -6,9 +6,10 @@ probability of their similarity. Bands of five bins are bucket keys.
 
 Documents with equal shingle sets form one class and only one member of a class is compared.
 In every bucket each class is compared with one hub, its smallest id, so a bucket of n classes
-costs n - 1 comparisons. Where that leaves a bucket in several components, further rounds take
-the next smallest ids as hubs, four times as many each round, and compare across components only,
-until the bucket is one component or each of its classes has been a hub. Every link is confirmed on the full sets.
+costs n - 1 comparisons. Where that leaves a bucket in several components, its classes may still
+be similar to each other though not to the hub. These are looked up by their rarest shingles: two
+sets of a wanted similarity differ in so few members that some shingle is among the first of both,
+rarest first, and edits that two copies don't share never meet. Every link is confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapse.llm.components import connected_components
@@ -26,7 +27,7 @@ from lapse.llm.hashing import mix, shingle_sets, slices
 from lapse.llm.staging import staged
 
 BANDS, ROWS = 32, 5  # two sets of similarity 0.8 share no band in 3 of a million cases
-HUB_GROWTH = 4
+RARITY_SLOTS = 1 << 20  # counters for how common shingles are
 
 _BINS = BANDS * ROWS
 _EDGES = np.array([i * 2**64 // _BINS for i in range(_BINS)], dtype=np.uint64)
@@ -93,18 +94,65 @@ def _star(members: DataFrame) -> DataFrame:
     return members.where("doc_id != hub").select(F.col("hub").alias("a"), F.col("doc_id").alias("b")).distinct()
 
 
-def _across(members: DataFrame, roots: DataFrame, done: int, hubs: int) -> DataFrame:
-    """Candidates between components that share a bucket. The classes of a bucket are hubs in the
-    order of their ids; those up to ``done`` have been, those up to ``hubs`` are now."""
-    placed = (members.where(F.col("n") > done).join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+def _shingle_counts(texts: DataFrame, words: int) -> np.ndarray:
+    """How many texts hold the shingles of each slot. It only sets the order of shingles, so
+    shingles that share a slot do no harm."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(RARITY_SLOTS, np.int64)
+        for batch in batches:
+            for part in slices(batch, "text"):
+                own = np.concatenate(list(shingle_sets(part.column("text"), words)))
+                np.add.at(total, (own % np.uint64(RARITY_SLOTS)).astype(np.int64), 1)
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["slot", "n"])
+
+    sums = texts.select("text").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(RARITY_SLOTS, np.int64)  # at most one row per slot has come
+    counts[sums["slot"].to_numpy()] = sums["n"].to_numpy()
+    return counts
+
+
+def _rare_shingles(texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """(shingle, place, size, doc_id, root): the shingles, rarest first, by which a similar set of the
+    same size or a smaller one can be found."""
+    counts = texts.sparkSession.sparkContext.broadcast(_shingle_counts(texts, words))
+
+    def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                rows, sizes = [], []
+                for own in shingle_sets(part.column("text"), words):
+                    shared = -(-percent * len(own) // 100)  # at least, with a smaller set
+                    order = np.lexsort((own, counts.value[(own % np.uint64(RARITY_SLOTS)).astype(np.int64)]))
+                    rows.append(own[order[:len(own) - shared + 1]])
+                    sizes.append(len(own))
+                lengths = [len(row) for row in rows]
+                columns = [np.repeat(part.column(c).to_numpy(), lengths) for c in ("doc_id", "root")]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.concatenate(rows).view(np.int64)), pa.array(np.concatenate([np.arange(n) for n in lengths])),
+                     pa.array(np.repeat(sizes, lengths)), *map(pa.array, columns)], ["shingle", "place", "size", "doc_id", "root"])
+
+    return texts.select("doc_id", "root", "text").mapInArrow(first, "shingle long, place long, size long, doc_id long, root long")
+
+
+def _across(members: DataFrame, roots: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Candidates between components that share a bucket."""
+    placed = (members.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
               .select("bucket", "doc_id", F.coalesce("root", "doc_id").alias("root")))
     mixed = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    unresolved = placed.join(mixed.select("bucket"), "bucket")
-    place = F.row_number().over(Window.partitionBy("bucket").orderBy("doc_id"))
-    chosen = unresolved.withColumn("place", place).where((F.col("place") > done) & (F.col("place") <= hubs)).select(
-        "bucket", F.col("doc_id").alias("hub_id"), F.col("root").alias("hub_root"))
-    return (unresolved.join(chosen, "bucket").where("root != hub_root")
-            .select(F.least("doc_id", "hub_id").alias("a"), F.greatest("doc_id", "hub_id").alias("b")).distinct())
+    open_texts = staged(texts.join(placed.join(mixed.select("bucket"), "bucket").select("doc_id", "root").distinct(), "doc_id"), "texts")
+    rare = staged(_rare_shingles(open_texts, words, percent), "rare-shingles")
+    # Of every shingle's texts, those outside its largest component meet all others.
+    per_root = rare.groupBy("shingle", "root").agg(F.count("*").alias("n"))
+    largest = per_root.groupBy("shingle").agg(F.max_by("root", F.struct("n", "root")).alias("major"), F.count("*").alias("roots"))
+    split = staged(rare.join(largest.where("roots > 1").drop("roots"), "shingle"), "rare-shingles")
+    one, other = split.where("root != major").alias("one"), split.alias("other")
+    least = F.ceil(F.lit(percent) * (F.col("one.size") + F.col("other.size")) / F.lit(100 + percent) - 1e-9)
+    near = ((F.col("one.shingle") == F.col("other.shingle")) & (F.col("one.root") != F.col("other.root"))
+            & (F.col("one.place") <= F.col("one.size") - least) & (F.col("other.place") <= F.col("other.size") - least))
+    return one.join(other, near).select(F.least("one.doc_id", "other.doc_id").alias("a"),
+                                        F.greatest("one.doc_id", "other.doc_id").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -130,18 +178,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     texts = staged(docs.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id", "left_semi")
                    .groupBy("doc_id").agg(F.min("text").alias("text")), "texts")
 
-    tested = staged(_star(members), "pairs")
-    links = staged(_confirmed(tested, texts, words, percent), "confirmed")
+    links = staged(_confirmed(staged(_star(members), "pairs"), texts, words, percent), "confirmed")
     roots = connected_components(links)
-    largest = members.agg(F.max("n")).first()[0] or 0
-    done = 1
-    while done < largest - 1:
-        pairs = staged(_across(members, roots, done, done * HUB_GROWTH).join(tested, ["a", "b"], "left_anti"), "pairs")
-        found = staged(_confirmed(pairs, texts, words, percent), "confirmed")
-        if not found.isEmpty():
-            links = links.union(found)
-            roots = connected_components(roots.select(F.col("root").alias("a"), F.col("node").alias("b")).union(found))
-        tested, done = tested.union(pairs), done * HUB_GROWTH
+    found = staged(_confirmed(staged(_across(members, roots, texts, words, percent), "pairs"), texts, words, percent), "confirmed")
+    if not found.isEmpty():
+        roots = connected_components(roots.select(F.col("root").alias("a"), F.col("node").alias("b")).union(found))
 
     grouped = (classes.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
                .select("digest", F.coalesce("root", "doc_id").alias("component_id")))
