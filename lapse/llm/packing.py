@@ -13,7 +13,10 @@ import os
 import re
 from bisect import bisect_left, bisect_right, insort
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import accumulate, chain
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -24,7 +27,7 @@ from lapse.llm.hashing import slices
 WINDOWS = (256, 512, 1024, 2048)
 WAITING = 64 * WINDOWS[-1]  # tokens that a task keeps before it packs
 STEP = 16 * WINDOWS[-1]  # tokens of a step group
-CACHED = 700_000  # words a task remembers the ids of
+CACHED = 1_000_000  # words a process remembers the ids of
 
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long, window int, step_group long"
 
@@ -49,25 +52,35 @@ class WordEncoder:
     @staticmethod
     def _ids(tokenizer: Tokenizer, words: list[str]) -> dict[str, bytes]:
         encoded = tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        return {w: b"".join(i.to_bytes(4, "little") for i in e.ids) for w, e in zip(words, encoded)}
+        ids = [e.ids for e in encoded]
+        data = np.fromiter(chain.from_iterable(ids), "<u4").tobytes()
+        ends = list(accumulate(map(len, ids), initial=0))
+        return {w: data[4 * start:4 * end] for w, start, end in zip(words, ends, ends[1:])}
 
     def _learn(self, new: set[bytes]) -> None:
-        parts = {w: _PLAIN.fullmatch(w.decode()) for w in new}
-        letters = self._ids(self.plain, list({m[1] for m in parts.values() if m}))
-        others = self._ids(self.full, list({m[2] for m in parts.values() if m} | {w.decode() for w, m in parts.items() if not m}))
-        self.known.update((w, letters[m[1]] + others[m[2]] if m else others[w.decode()]) for w, m in parts.items())
+        # A word that isn't plain letters and signs is looked up whole, behind empty letters.
+        parts = [m.groups() if (m := _PLAIN.fullmatch(w)) else ("", w) for w in map(bytes.decode, new)]
+        letters = self._ids(self.plain, list({letters for letters, _ in parts}))
+        others = self._ids(self.full, list({other for _, other in parts}))
+        self.known.update(zip(new, [letters[a] + others[b] for a, b in parts]))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         # A-Z are lowered first, as the vocabulary does; special tokens keep their spelling.
         words = [(t.encode() if "<|" in t else t.encode().lower()).split() for t in texts]
-        new = {w for row in words for w in row if w not in self.known}
+        new = set(chain.from_iterable(words)).difference(self.known)
         if len(self.known) + len(new) > CACHED:
             self.known.clear()
-            new = {w for row in words for w in row}
+            new = set(chain.from_iterable(words))
         self._learn(new)
         return [b"".join(map(self.known.__getitem__, row)) for row in words]
 
 
+@lru_cache(maxsize=1)
+def _encoder(definition: str) -> WordEncoder:
+    """The encoder of this process. Later tasks use the words that earlier ones have met."""
+    return WordEncoder(definition)
+
+
 class TierPacker:
     """Packs the documents of one task; ``ready`` holds finished pieces as rows of PIECES."""
 
@@ -166,7 +179,7 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, end_id: int =
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder, packer = WordEncoder(definition.value), TierPacker(TaskContext.get().partitionId())
+        encoder, packer = _encoder(definition.value), TierPacker(TaskContext.get().partitionId())
         for batch in batches:
             for part in slices(batch, "text"):
                 texts = [t or "" for t in part.column("text").to_pylist()]
