@@ -6,10 +6,15 @@
 Every stage takes the session, the documents that the stage before it kept, and the data folder
 (whose ``labels`` the first stage learns from). What a stage returns is written as Parquet to the
 session's shared folder and read again by the next, so a lost executor repeats one stage at most.
+The stages set the session's Arrow batches to 1,000 rows: with whole texts in them, Spark's usual
+10,000 rows take much memory in every Python worker.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +27,17 @@ from lapse.llm.staging import staged
 from lapse.sources.tables import table_path
 
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def _in_small_batches(stage: Stage) -> Stage:
+    @wraps(stage)
+    def prepared(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+        return stage(spark, docs, sf_dir)
+    return prepared
+
+
 def _documents(docs: DataFrame, columns: list[str]) -> DataFrame:
     """Only the columns of the documents table, with n_chars following the text."""
     if "n_chars" in columns:
@@ -29,19 +45,23 @@ def _documents(docs: DataFrame, columns: list[str]) -> DataFrame:
     return docs.select(*columns)
 
 
+@_in_small_batches
 def select_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that importance resampling towards well-rated texts doesn't draw."""
     return resample(docs, spark.read.parquet(table_path(sf_dir, "labels"))).where("kept").select(*docs.columns)
 
 
+@_in_small_batches
 def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Removes lines that ten or more documents share. A document of such lines only is a copy of
-    others and stays whole, so that the next stage can keep one of them; those without text go."""
+    """Removes lines that ten or more documents share. A document that would lose half of its
+    characters or more is rather a copy of others: it stays whole, so that the next stage can keep one of
+    them with all of its text. Documents without text go."""
     cleaned = drop_shared_lines(docs.withColumn("_whole", F.col("text")), min_docs=10)
-    text = F.when(F.col("text").rlike(r"\S"), F.col("text")).otherwise(F.col("_whole"))
+    text = F.when(2 * F.length("text") > F.length("_whole"), F.col("text")).otherwise(F.col("_whole"))
     return _documents(cleaned.withColumn("text", text).where(F.col("text").rlike(r"\S")), docs.columns)
 
 
+@_in_small_batches
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps one document of each group of near duplicates. Rows that share an id stay together,
     as do those without one."""
@@ -57,6 +77,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return repeated.select(*docs.columns)
 
 
+@_in_small_batches
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Packs all documents into token sequences."""
     return pack_documents(docs)
