@@ -80,7 +80,7 @@ def word_hashes(texts: pa.Array, lower: bool = False, signs: bool = False) -> tu
     first[opening] = inside[opening]
     last[closing] = inside[closing]
     starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
-    power, inverse = _powers(max(SLICE_BYTES * 2, 1 << (n - 1).bit_length()))
+    power, inverse = _powers(max(SLICE_BYTES, 1 << (n - 1).bit_length()))
     sums = np.zeros(n + 1, dtype=np.uint64)
     np.cumsum((_LOWERED if lower else _BYTE_VALUES)[data] * power[:n], out=sums[1:])
     hashes = mix((sums[ends] - sums[starts]) * inverse[starts])

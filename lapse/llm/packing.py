@@ -27,7 +27,7 @@ from lapse.llm.hashing import slices
 WINDOWS = (256, 512, 1024, 2048)
 WAITING = 64 * WINDOWS[-1]  # tokens that a task keeps before it packs
 STEP = 16 * WINDOWS[-1]  # tokens of a step group
-CACHED = 1_000_000  # words a process remembers the ids of
+CACHED = 700_000  # words a task remembers the ids of
 
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long, window int, step_group long"
 
@@ -77,7 +77,7 @@ class WordEncoder:
 
 @lru_cache(maxsize=1)
 def _encoder(definition: str) -> WordEncoder:
-    """The encoder of this process. Later tasks use the words that earlier ones have met."""
+    """The encoder of this process, since loading a vocabulary takes time."""
     return WordEncoder(definition)
 
 
@@ -188,5 +188,6 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, end_id: int =
                 yield rows(packer)
         packer.pack(last=True)
         yield rows(packer)
+        encoder.known.clear()  # an idle worker keeps no words
 
     return docs.select("doc_id", "text").mapInArrow(pack, PIECES)
