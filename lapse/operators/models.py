@@ -106,11 +106,20 @@ def stopping_round(valid_losses: list[float], patience: int = PATIENCE) -> tuple
 
 @dataclass
 class FitResult:
-    model: GBTClassificationModel
+    """A model and its losses per round. Without rows of both outcomes there is no model, and
+    ``constant`` is every score."""
+
+    model: GBTClassificationModel | None
     best_round: int
     last_round: int
     train_losses: list[float]
     valid_losses: list[float]
+    constant: float | None = None
+
+    def score(self, vectors: DataFrame) -> DataFrame:
+        if self.model is None:
+            return vectors.drop("features").withColumn("score", F.lit(float(self.constant)))
+        return score(self.model, vectors)
 
 
 def first_trees(model: GBTClassificationModel, rounds: int) -> GBTClassificationModel:
@@ -131,7 +140,12 @@ def first_trees(model: GBTClassificationModel, rounds: int) -> GBTClassification
 def fit_with_early_stop(fit_rows: DataFrame, valid_rows: DataFrame, preset: Preset) -> FitResult:
     """Fits up to ``preset.rounds`` rounds, finds where the held-out loss stopped improving,
     and keeps the trees up to the best round."""
+    churners, stayers = class_counts(fit_rows)
+    if not churners or not stayers:
+        return FitResult(None, 0, 0, [], [], constant_share(churners, stayers))
     full = preset.classifier().fit(fit_rows)
+    if valid_rows.isEmpty():
+        return FitResult(full, preset.rounds, preset.rounds, round_losses(full, fit_rows), [])
     train_losses = round_losses(full, fit_rows)
     valid_losses = round_losses(full, valid_rows)
     best, last = stopping_round(valid_losses)
@@ -144,13 +158,17 @@ def class_counts(df: DataFrame, label: str = "label") -> tuple[int, int]:
     return int(row["p"]), int(row["n"])
 
 
+def constant_share(churners: int, stayers: int) -> float:
+    """The score of users where no model can be fitted: the churn share, 0.5 without any user."""
+    return churners / (churners + stayers) if churners + stayers else 0.5
+
+
 def fit_or_constant(fit_rows: DataFrame, score_rows: DataFrame, preset: Preset) -> DataFrame:
     """``score_rows`` without their vectors, with a ``score`` from a model fitted on ``fit_rows``;
     without fit rows every score is 0.5, and with a single class it is that class's share (0 or 1)."""
     p, n = class_counts(fit_rows)
     if p == 0 or n == 0:
-        constant = 0.5 if p + n == 0 else p / (p + n)
-        return score_rows.drop("features").withColumn("score", F.lit(float(constant)))
+        return score_rows.drop("features").withColumn("score", F.lit(constant_share(p, n)))
     return score(preset.classifier().fit(fit_rows), score_rows)
 
 

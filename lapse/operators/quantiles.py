@@ -10,7 +10,7 @@ by value instead of by group:
 3. each partition's share of a group is summed, and a running total over the (few)
    partitions of each group gives the offset of every partition;
 4. a running count inside each partition plus its offset gives every value's global rank
-   interval, and the values at ranks ``(n + 1) // 2`` and ``n // 2 + 1`` are averaged.
+   interval, and a quantile lies between the values at the two ranks around it.
 
 No step holds a whole group in one task or on the driver.
 """
@@ -23,10 +23,8 @@ from pyspark.sql import functions as F
 from lapse.session import shared_dir
 
 
-def split_exact_medians(rows: DataFrame, group_cols: list[str], value: str,
-                        partitions: int | None = None, out: str = "median") -> DataFrame:
-    """``group_cols`` and the exact median of ``value`` per group (middle pair averaged);
-    NULL values are ignored and groups without values are absent."""
+def _value_ranks(rows: DataFrame, group_cols: list[str], value: str, partitions: int | None) -> DataFrame:
+    """Per group and value the ranks that it holds (``_lo`` to ``_hi``, from 1) and the group's size ``_n``."""
     spark = rows.sparkSession
     partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     counts = (rows.where(F.col(value).isNotNull())
@@ -43,18 +41,35 @@ def split_exact_medians(rows: DataFrame, group_cols: list[str], value: str,
                               F.sum("_pc").over(by_group).alias("_n"))
     local = Window.partitionBy("_pid", *group_cols).orderBy(value).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    ranked = (ranged.withColumn("_cum", F.sum("_c").over(local))
-              .join(offsets, [*group_cols, "_pid"])
-              .withColumn("_hi", F.col("_off") + F.col("_cum"))
-              .withColumn("_lo", F.col("_hi") - F.col("_c") + 1)
-              .withColumn("_k1", F.floor((F.col("_n") + 1) / 2))
-              .withColumn("_k2", F.floor(F.col("_n") / 2) + 1))
-    holds_k1 = (F.col("_lo") <= F.col("_k1")) & (F.col("_k1") <= F.col("_hi"))
-    holds_k2 = (F.col("_lo") <= F.col("_k2")) & (F.col("_k2") <= F.col("_hi"))
-    middle = ranked.where(holds_k1 | holds_k2)
-    return middle.groupBy(*group_cols).agg(
-        ((F.max(F.when(holds_k1, F.col(value))) + F.max(F.when(holds_k2, F.col(value)))) / 2)
-        .cast("double").alias(out))
+    return (ranged.withColumn("_cum", F.sum("_c").over(local))
+            .join(offsets, [*group_cols, "_pid"])
+            .withColumn("_hi", F.col("_off") + F.col("_cum"))
+            .withColumn("_lo", F.col("_hi") - F.col("_c") + 1))
+
+
+def split_exact_medians(rows: DataFrame, group_cols: list[str], value: str,
+                        partitions: int | None = None, out: str = "median") -> DataFrame:
+    """``group_cols`` and the exact median of ``value`` per group (middle pair averaged);
+    NULL values are ignored and groups without values are absent."""
+    return split_exact_quantiles(rows, group_cols, value, {out: 0.5}, partitions)
+
+
+def split_exact_quantiles(rows: DataFrame, group_cols: list[str], value: str, quantiles: dict[str, float],
+                          partitions: int | None = None) -> DataFrame:
+    """``group_cols`` and one column per entry of ``quantiles`` (name to share), each the exact quantile
+    of ``value`` per group. A quantile between two ranks is interpolated linearly. NULL values are
+    ignored and groups without values are absent."""
+    ranked, aggs = _value_ranks(rows, group_cols, value, partitions), []
+    wanted = F.lit(False)
+    for name, share in quantiles.items():
+        place = F.lit(float(share)) * (F.col("_n") - 1) + 1
+        lower, upper = F.floor(place), F.ceil(place)
+        holds_lower, holds_upper = [(F.col("_lo") <= k) & (k <= F.col("_hi")) for k in (lower, upper)]
+        wanted = wanted | holds_lower | holds_upper
+        low, high = (F.max(F.when(holds, F.col(value))) for holds in (holds_lower, holds_upper))
+        part = F.max(place - lower)
+        aggs.append((low * (1 - part) + high * part).cast("double").alias(name))
+    return ranked.where(wanted).groupBy(*group_cols).agg(*aggs)
 
 
 def ordered_positions(rows: DataFrame, group_cols: list[str], order_cols: list[str],

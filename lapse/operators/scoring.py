@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lapse.operators.quantiles import split_exact_quantiles
+
 KEY = "msno"
 
 # The rule baseline's scores: a past stayer, a past churner, a user without a label.
@@ -75,14 +77,17 @@ def log_loss(df: DataFrame, score: str = "score", label: str = "is_churn") -> Da
 def score_distribution(scores: dict[str, DataFrame], score: str = "is_churn") -> DataFrame:
     """One row per named score list: n, mean, sample deviation, minimum, quartiles and maximum.
 
-    Quartiles interpolate linearly between neighbouring scores. A list without rows has n = 0 and
-    NULL elsewhere.
+    Quartiles interpolate linearly between neighbouring scores. They come from ranks over ranges of
+    scores, so no task holds all scores of a list. A list without rows has n = 0 and NULL elsewhere.
     """
-    out = None
+    every = None
     for name, rows in scores.items():
-        value = F.col(score)
-        row = rows.agg(F.count(value).alias("n"), F.avg(value).alias("mean"), F.stddev_samp(value).alias("stddev"),
-                       F.min(value).alias("min"), *[F.percentile(value, F.lit(q / 100)).alias(f"p{q}") for q in (25, 50, 75)],
-                       F.max(value).alias("max")).select(F.lit(name).alias("job"), "*")
-        out = row if out is None else out.unionByName(row)
-    return out
+        own = rows.select(F.lit(name).alias("job"), F.col(score).cast("double").alias("_score"))
+        every = own if every is None else every.unionByName(own)
+    value = F.col("_score")
+    plain = every.groupBy("job").agg(F.count(value).alias("n"), F.avg(value).alias("mean"), F.stddev_samp(value).alias("stddev"),
+                                     F.min(value).alias("min"), F.max(value).alias("max"))
+    quartiles = split_exact_quantiles(every, ["job"], "_score", {f"p{q}": q / 100 for q in (25, 50, 75)})
+    names = every.sparkSession.createDataFrame([(name,) for name in scores], "job string")
+    return names.join(plain, "job", "left").join(quartiles, "job", "left").select(
+        "job", F.coalesce("n", F.lit(0)).alias("n"), "mean", "stddev", "min", "p25", "p50", "p75", "max")

@@ -67,7 +67,7 @@ def drop_correlated_features(df: DataFrame, features: list[str], threshold: floa
     """In input order, each kept feature removes every later feature whose absolute
     correlation with it is strictly above ``threshold``. Constant features have no defined
     correlation, so they neither remove nor are removed."""
-    if len(features) < 2:
+    if len(features) < 2 or df.isEmpty():
         return list(features)
     corr = correlation_matrix(df, features)
     removed: set[int] = set()

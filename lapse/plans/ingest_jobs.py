@@ -54,7 +54,10 @@ def partition_payments_by_user(spark: SparkSession, data_dir: str, out_dir: str
                                parts: int = PAYMENT_PARTS) -> DataFrame:
     """Payments stored in user-disjoint parts; returns the stored table with its ``part``."""
     path = out_dir or run_folder(spark, "payments_by_user")
-    sinks.partition_by_entity(read_table(spark, data_dir, "payments"), path, parts)
+    payments = read_table(spark, data_dir, "payments")
+    sinks.partition_by_entity(payments, path, parts)
+    if payments.isEmpty():  # no part was written, so there is no schema to find
+        return payments.withColumn("part", F.lit(0)).where(F.lit(False))
     return read_payment_part(spark, path)
 
 

@@ -28,7 +28,7 @@ from lapse.plans.feature_table import (BAGGED_FAMILIES, PROFILE_6, PROFILE_17, f
                                        feature_table, with_labels)
 from lapse.plans.scoring_jobs import carry_forward_baseline
 from lapse.session import run_folder, store_folder
-from lapse.sources.files import is_complete
+from lapse.sources.files import is_complete, path_exists
 from lapse.sources.sinks import write_predictions
 from lapse.sources.snapshots import params_key
 from lapse.sources.tables import read_table
@@ -47,9 +47,9 @@ def _cohort_users(cohorts: DataFrame, cohort: str) -> DataFrame:
 
 
 # Part of every stored model's key: raise it when the fitting changes.
-MODEL_VERSION = 2
+MODEL_VERSION = 3
 SUMMARY = ("features array<string>, best_round int, last_round int, train_losses array<double>, "
-           "valid_losses array<double>")
+           "valid_losses array<double>, constant double")
 
 
 @dataclass
@@ -90,14 +90,16 @@ def main_model(spark: SparkSession, data_dir: str, preset: str = "main") -> Main
         ML.feature_vectors(split, features, keep=("msno", "is_churn", "is_valid")).write.mode("overwrite").parquet(f"{folder}/rows")
         vectors = spark.read.parquet(f"{folder}/rows")
         fit = ML.fit_with_early_stop(vectors.where("not is_valid"), vectors.where("is_valid"), ML.PRESETS[preset])
-        fit.model.write().overwrite().save(f"{folder}/model")
-        summary = [(features, fit.best_round, fit.last_round, fit.train_losses, fit.valid_losses)]
+        if fit.model is not None:
+            fit.model.write().overwrite().save(f"{folder}/model")
+        summary = [(features, fit.best_round, fit.last_round, fit.train_losses, fit.valid_losses, fit.constant)]
         spark.createDataFrame(summary, SUMMARY).coalesce(1).write.mode("overwrite").parquet(f"{folder}/summary")
-        log.info("%s model: best round %d of %d, held-out log loss %.6f", preset, fit.best_round,
-                 fit.last_round, fit.valid_losses[fit.best_round - 1])
+        log.info("%s model: best round %d of %d, held-out log losses %s", preset, fit.best_round,
+                 fit.last_round, fit.valid_losses)
     features, *rounds = spark.read.parquet(f"{folder}/summary").first()
     vectors = spark.read.parquet(f"{folder}/rows")
-    fit = ML.FitResult(GBTClassificationModel.load(f"{folder}/model"), *rounds)
+    fitted = rounds[-1] is None
+    fit = ML.FitResult(GBTClassificationModel.load(f"{folder}/model") if fitted else None, *rounds)
     return MainModel(fit, features, vectors.where("is_valid"), vectors.where("not is_valid"))
 
 
@@ -136,7 +138,7 @@ def history_scores(spark: SparkSession, data_dir: str, preset: str = "main") ->
     table = feature_table(spark, data_dir, "churn_score")
     users = _cohort_users(scoring_cohorts(spark, data_dir), C.HISTORY)
     rows = ML.feature_vectors(table.join(users, "msno", "left_semi"), model.features, keep=("msno",))
-    return ML.score(model.fit.model, rows).select("msno", "score")
+    return model.fit.score(rows).select("msno", "score")
 
 
 def _scores_by_cohort(spark: SparkSession, data_dir: str, history: DataFrame, cold: DataFrame) -> DataFrame:
@@ -179,7 +181,7 @@ def alt_churn_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out history users with their label and the main model's score."""
     model = main_model(spark, data_dir, "main")
-    return ML.score(model.fit.model, model.valid_rows).select("msno", "is_churn", "score")
+    return model.fit.score(model.valid_rows).select("msno", "is_churn", "score")
 
 
 def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -196,6 +198,8 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def importance_file(spark: SparkSession, data_dir: str, preset: str) -> DataFrame:
     model = main_model(spark, data_dir, preset)
+    if model.fit.model is None:
+        return spark.createDataFrame([], "feature string, fscore long, gain double")
     folder = run_folder(spark, "feature_importance")
     table = ML.split_importances(spark, model.fit.model, model.features, f"{folder}/model")
     # One row per feature, so a single sorted file is small by construction.
@@ -247,7 +251,11 @@ def bagged_churn_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     table = feature_table(spark, data_dir, "churn_score", families=BAGGED_FAMILIES, profile=PROFILE_17)
     users = _cohort_users(scoring_cohorts(spark, data_dir), C.HISTORY)
     rows = ML.feature_vectors(table.join(users, "msno", "left_semi"), features, MISSING, keep=("msno",))
-    history = averaged_scores(models, rows)
+    if models:
+        history = averaged_scores(models, rows)
+    else:  # the training users have one outcome, or there are none
+        known = bagged_training_rows(spark, data_dir)[0].select(F.col("is_churn").alias("label"))
+        history = rows.select("msno", F.lit(ML.constant_share(*ML.class_counts(known))).alias("score"))
     scored = _scores_by_cohort(spark, data_dir, history,
                                cold_start_scores(spark, data_dir, "bagged_cold", PROFILE_6))
     return _emit(spark, data_dir, "bagged_churn_scores", scored, f"bagged_{len(features)}f_2x150r_rate0.02_depth7")
@@ -278,8 +286,11 @@ def bagged_training_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
 
 
 def fit_bags(fit_rows: DataFrame, n_bags: int = 2) -> list[GBTClassificationModel]:
-    """One model per class-rebalanced bag, its classes weighted back to their share of ``fit_rows``."""
+    """One model per class-rebalanced bag, its classes weighted back to their share of ``fit_rows``;
+    none without users of both outcomes."""
     churners, stayers = ML.class_counts(fit_rows)
+    if not churners or not stayers:
+        return []
     bags = R.original_ratio_bags(fit_rows.select("msno", "is_churn"), n_bags=n_bags, seed=SEED)
     models = []
     for i in range(n_bags):
@@ -302,7 +313,8 @@ def bagged_models(spark: SparkSession, data_dir: str, n_bags: int = 2):
             model.write().overwrite().save(f"{folder}/model-{i}")
         spark.createDataFrame([(features,)], "features array<string>").coalesce(1).write.mode("overwrite").parquet(f"{folder}/summary")
     features = spark.read.parquet(f"{folder}/summary").first()[0]
-    models = [GBTClassificationModel.load(f"{folder}/model-{i}") for i in range(n_bags)]
+    stored = [f"{folder}/model-{i}" for i in range(n_bags)]
+    models = [GBTClassificationModel.load(path) for path in stored if path_exists(spark, path)]
     return models, features, spark.read.parquet(f"{folder}/rows").where("is_valid")
 
 

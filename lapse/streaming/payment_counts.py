@@ -99,5 +99,10 @@ def start_running_counts(spark: SparkSession, records: DataFrame, table: str, ch
 
 
 def read_counts(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).select(KEY, "trans_all_time", "trans_cancel_time",
-                                            "is_auto_renew_count", "last_transaction_date")
+    """The table's rows; none where no record has arrived yet."""
+    schema = ("msno string, trans_all_time long, trans_cancel_time long, is_auto_renew_count long, "
+              "last_transaction_date date")
+    if not path_exists(spark, table):
+        return spark.createDataFrame([], schema)
+    columns = [column.split()[0] for column in schema.split(", ")]
+    return spark.read.schema(schema).parquet(table).select(*columns)

@@ -1,10 +1,13 @@
 """The value-split exact median against brute force, including one dominant group."""
 
+import random
 import statistics
 
+import numpy as np
+import pytest
 
 from lapse.operators import usage as U
-from lapse.operators.quantiles import split_exact_medians
+from lapse.operators.quantiles import split_exact_medians, split_exact_quantiles
 from lapse.plans import usage_features_sql
 from lapse.plans.families import TRAIN_CUTOFF, spine_users
 from lapse.sources.tables import read_table
@@ -45,3 +48,15 @@ def test_ordered_positions_match_a_plain_sort(spark):
         ordered = sorted((d, s) for gg, d, s in rows if gg == g)
         expected.update({(g, s): i + 1 for i, (_, s) in enumerate(ordered)})
     assert got == expected
+
+
+def test_quantiles_interpolate_between_ranks(spark):
+    rng = random.Random(8)
+    groups = {"many": [rng.choice([1.0, 2.5, rng.random()]) for _ in range(501)], "two": [3.0, 7.0], "one": [4.0], "none": [None]}
+    rows = spark.createDataFrame([(k, v) for k, values in groups.items() for v in values], "g string, v double")
+    shares = {"low": 0.0, "p25": 0.25, "p90": 0.9, "high": 1.0}
+    got = {r.g: r for r in split_exact_quantiles(rows, ["g"], "v", shares, partitions=7).collect()}
+    assert set(got) == {"many", "two", "one"}
+    for name, row in got.items():
+        for column, share in shares.items():
+            assert row[column] == pytest.approx(np.quantile(groups[name], share), abs=1e-12)
