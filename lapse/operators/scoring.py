@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapse.operators.quantiles import split_exact_quantiles
+from lapse.operators.quantiles import ordered_positions, split_exact_quantiles
 
 KEY = "msno"
 
@@ -91,3 +91,26 @@ def score_distribution(scores: dict[str, DataFrame], score: str = "is_churn") ->
     names = every.sparkSession.createDataFrame([(name,) for name in scores], "job string")
     return names.join(plain, "job", "left").join(quartiles, "job", "left").select(
         "job", F.coalesce("n", F.lit(0)).alias("n"), "mean", "stddev", "min", "p25", "p50", "p75", "max")
+
+
+def calibration_bands(scored: DataFrame, bands: int = 10) -> DataFrame:
+    """Predicted and actual churn in bands of equal size (msno, is_churn and score are read; no row
+    may occur twice), band 1 holding the highest scores.
+
+    Sizes differ by at most one, larger bands first; fewer rows than bands give one band each.
+    ``captured`` is the share of all churners in this and higher bands, NULL if there are none.
+    Places come from ranges of scores, so no task sorts all rows; only the bands are added up in one.
+    """
+    total = scored.count()
+    size, larger = divmod(total, bands)
+    ranked = ordered_positions(scored.withColumn("_down", -F.col("score")), [], ["_down", KEY, "is_churn"], out="_place")
+    place = F.col("_place") - 1
+    in_larger = larger * (size + 1)
+    band = (F.when(place < in_larger, F.floor(place / (size + 1)))
+            .otherwise(larger + F.floor((place - in_larger) / max(size, 1))) + 1).cast("int")
+    rows = ranked.groupBy(band.alias("band")).agg(
+        F.count("*").alias("pairs"), F.min("score").alias("min_score"), F.avg("score").alias("mean_score"),
+        F.max("score").alias("max_score"), F.count_if(F.col("is_churn") == 1).alias("churners"))
+    reached = F.sum("churners").over(Window.orderBy("band"))
+    return rows.select("*", (F.col("churners") / F.col("pairs")).alias("churn_share"),
+                       F.try_divide(reached, F.sum("churners").over(Window.partitionBy())).alias("captured"))

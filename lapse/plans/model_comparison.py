@@ -50,6 +50,29 @@ def _losses(model: str, cohort: str, scored: DataFrame, others: DataFrame) -> Da
     ).select(F.lit(model).alias("model"), F.lit(cohort).alias("cohort"), "*")
 
 
+def _stored(spark: SparkSession, vectors: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    vectors.write.parquet(path)
+    return _unseen_and_others(spark.read.parquet(path))
+
+
+def _history_users(spark: SparkSession, data_dir: str, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Feature vectors of the held-out training users with payments, and of the others. Features are
+    chosen on the others alone."""
+    rows = J.history_training_rows(spark, data_dir)
+    candidates = [c for c in rows.columns if c not in ("msno", "is_churn")]
+    features = FS.drop_dominated_features(_unseen_and_others(rows)[1], candidates)
+    return _stored(spark, ML.feature_vectors(rows, features), f"{folder}/history")
+
+
+def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted beside actual churn in ten equal bands of held-out users, from the highest scores to
+    the lowest: whether scores can be trusted, and how many users to contact to reach most churners."""
+    folder = run_folder(spark, "score_calibration")
+    unseen, others = _history_users(spark, data_dir, folder)
+    early_stopped_scores(others, unseen, "main").select("msno", "is_churn", "score").write.parquet(f"{folder}/scores")
+    return S.calibration_bands(spark.read.schema("msno string, is_churn int, score double").parquet(f"{folder}/scores"))
+
+
 def cohort_held_out_log_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per learner: its log loss on held-out users and that of the constant churn share.
 
@@ -60,18 +83,11 @@ def cohort_held_out_log_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     folder = run_folder(spark, "model_comparison")
 
-    def stored(vectors: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
-        vectors.write.parquet(f"{folder}/{name}")
-        return _unseen_and_others(spark.read.parquet(f"{folder}/{name}"))
-
-    rows = J.history_training_rows(spark, data_dir)
-    candidates = [c for c in rows.columns if c not in ("msno", "is_churn")]
-    features = FS.drop_dominated_features(_unseen_and_others(rows)[1], candidates)
-    unseen, others = stored(ML.feature_vectors(rows, features), "history")
+    unseen, others = _history_users(spark, data_dir, folder)
     found = [_losses(name, C.HISTORY, early_stopped_scores(others, unseen, name), others) for name in ("main", "alt")]
 
     table, features = J.bagged_training_rows(spark, data_dir)
-    unseen, others = stored(ML.feature_vectors(table, features, J.MISSING), "bagged")
+    unseen, others = _stored(spark, ML.feature_vectors(table, features, J.MISSING), f"{folder}/bagged")
     found.append(_losses("bagged", C.HISTORY, _bagged(others, unseen), others))
 
     unseen, others = _unseen_and_others(J.cold_start_training_rows(spark, data_dir, PROFILE_17))

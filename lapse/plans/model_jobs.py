@@ -9,8 +9,10 @@ learner makes its many passes over them.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark import inheritable_thread_target
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -292,12 +294,16 @@ def fit_bags(fit_rows: DataFrame, n_bags: int = 2) -> list[GBTClassificationMode
     if not churners or not stayers:
         return []
     bags = R.original_ratio_bags(fit_rows.select("msno", "is_churn"), n_bags=n_bags, seed=SEED)
-    models = []
-    for i in range(n_bags):
+    share = churners / (churners + stayers)
+
+    def fit(i: int) -> GBTClassificationModel:
         members = bags.where(F.col("bag") == i).select("msno", "is_churn")
-        bag = _class_weights(fit_rows.join(members, ["msno", "is_churn"]), churners / (churners + stayers))
-        models.append(ML.PRESETS["bagged"].classifier(weight_col="weight").fit(bag))
-    return models
+        bag = _class_weights(fit_rows.join(members, ["msno", "is_churn"]), share)
+        return ML.PRESETS["bagged"].classifier(weight_col="weight").fit(bag)
+
+    # The fits don't depend on each other, and one alone leaves most of a cluster idle.
+    with ThreadPoolExecutor(n_bags) as pool:
+        return list(pool.map(inheritable_thread_target(fit_rows.sparkSession)(fit), range(n_bags)))
 
 
 def bagged_models(spark: SparkSession, data_dir: str, n_bags: int = 2):

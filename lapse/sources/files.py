@@ -46,6 +46,13 @@ def list_files(spark: SparkSession, folder: str, suffix: str = "") -> list[str]:
                   if s.isFile() and s.getPath().getName().endswith(suffix))
 
 
+def list_folders(spark: SparkSession, folder: str) -> list[str]:
+    fs, jpath = _fs_path(spark, folder)
+    if not fs.exists(jpath):
+        return []
+    return sorted(str(s.getPath().toString()) for s in fs.listStatus(jpath) if s.isDirectory())
+
+
 def remove_own_folder(spark: SparkSession, folder: str) -> None:
     """Deletes a folder this run created itself (a staging copy); never call it on inputs."""
     fs, jpath = _fs_path(spark, folder)

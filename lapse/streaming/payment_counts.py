@@ -4,10 +4,9 @@ Records may arrive late and more than once. Each ``seq`` counts once: a streamin
 ``dropDuplicates`` keeps the seen record numbers in the state store (no watermark, so no
 record is ever dropped for lateness), and a streaming aggregation keeps the running counts
 per user. Every micro-batch emits the users whose counts changed, with their full running
-values, and the sink replaces those users' rows in a result table bucketed by user. Because
-the emitted rows are absolute values, replaying a micro-batch after a failure rewrites the
-same rows; the checkpoint folder records progress and state, so a restarted query neither
-loses nor double-counts records.
+values, and these replace the users' earlier rows in the result table. A micro-batch that is
+replayed after a failure is already there or written anew; the checkpoint folder records progress
+and state, so a restarted query neither loses nor double-counts records.
 """
 
 from __future__ import annotations
@@ -15,28 +14,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from lapse.functions.dates import parse_int_date
-from lapse.sources.files import path_exists, remove_own_folder
 from lapse.sources.schemas import PAYMENTS
+from lapse.streaming.change_table import ChangeTable
 
 KEY = "msno"
 
-# Buckets of the result table; a micro-batch rewrites only the buckets of the users it updates.
-RESULT_BUCKETS = 64
+COUNTS = ("msno string, trans_all_time long, trans_cancel_time long, is_auto_renew_count long, "
+          "last_transaction_date date")
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def payment_stream(spark: SparkSession, folder: str, glob: str | None = None,
-                   max_files_per_trigger: int = 1) -> DataFrame:
-    """Payment records read as a stream from the files arriving in ``folder``."""
-    reader = spark.readStream.schema(PAYMENTS).option("maxFilesPerTrigger", max_files_per_trigger)
+def file_stream(spark: SparkSession, folder: str, schema: StructType, glob: str | None = None,
+                max_files_per_trigger: int = 1) -> DataFrame:
+    """Rows read as a stream from the Parquet files arriving in ``folder``."""
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     return reader.parquet(folder)
 
 
+def payment_stream(spark: SparkSession, folder: str, glob: str | None = None,
+                   max_files_per_trigger: int = 1) -> DataFrame:
+    """Payment records read as a stream from the files arriving in ``folder``."""
+    return file_stream(spark, folder, PAYMENTS, glob, max_files_per_trigger)
+
+
 def running_counts(records: DataFrame) -> DataFrame:
     """Per user: counted records (non-NULL ``is_cancel``), cancellations, auto-renew records
     and the latest event date, each record counted once."""
@@ -48,61 +54,31 @@ def running_counts(records: DataFrame) -> DataFrame:
         F.max(parse_int_date("transaction_date")).alias("last_transaction_date"))
 
 
-def bucket_of(key: str = KEY, buckets: int = RESULT_BUCKETS):
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
-
-
-def upsert_by_key(updates: DataFrame, table: str, key: str = KEY, buckets: int = RESULT_BUCKETS,
-                  batch_id: int = 0) -> None:
-    """Replaces the rows of the updated keys in ``table`` (partitioned by key bucket) and adds
-    new keys; buckets without updates are not touched.
-
-    The merged buckets are first written to a staging folder beside the table and then copied
-    over the table's buckets, so the table is never read while it is being replaced, and a
-    retried task recomputes from the staged copy rather than from half-replaced files.
-    """
-    spark = updates.sparkSession
-    staged = updates.withColumn("bucket", bucket_of(key, buckets)).persist()
-    try:
-        touched = sorted(r["bucket"] for r in staged.select("bucket").distinct().collect())
-        if not touched:
-            return
-        merged = staged
-        # Dynamic partition overwrite leaves no success marker at the table root; buckets
-        # appear whole at commit, so an existing folder holds only complete buckets.
-        if path_exists(spark, table):
-            current = spark.read.schema(staged.schema).parquet(table).where(F.col("bucket").isin(touched))
-            merged = current.join(staged.select(key), key, "left_anti").unionByName(staged)
-        staging = f"{table}__staging/batch={batch_id}"
-        merged.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(staging)
-        (spark.read.parquet(staging).repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket").parquet(table))
-        remove_own_folder(spark, staging)
-    finally:
-        staged.unpersist()
-
-
-def start_running_counts(spark: SparkSession, records: DataFrame, table: str, checkpoint: str,
-                         available_now: bool = True) -> StreamingQuery:
-    """Starts the query that keeps ``table`` up to date; ``checkpoint`` holds its progress.
+def keep_current(rows: DataFrame, table: ChangeTable, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Starts the query that brings the changed rows of a running aggregate into ``table``;
+    ``checkpoint`` holds its progress.
 
     The state store is RocksDB unless the session names another provider, so state lives on
     executor disks rather than in memory.
     """
+    spark = rows.sparkSession
     if not spark.conf.get("spark.sql.streaming.stateStore.providerClass", None):
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
-    writer = (running_counts(records).writeStream.outputMode("update")
-              .option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda batch, batch_id: upsert_by_key(batch, table, batch_id=batch_id)))
+    writer = rows.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(table.apply)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
+def counts_table(spark: SparkSession, folder: str) -> ChangeTable:
+    return ChangeTable(spark, folder, COUNTS, [KEY])
+
+
+def start_running_counts(spark: SparkSession, records: DataFrame, table: str, checkpoint: str,
+                         available_now: bool = True) -> StreamingQuery:
+    """Starts the query that keeps the counts in the folder ``table`` up to date."""
+    return keep_current(running_counts(records), counts_table(spark, table), checkpoint, available_now)
+
+
 def read_counts(spark: SparkSession, table: str) -> DataFrame:
     """The table's rows; none where no record has arrived yet."""
-    schema = ("msno string, trans_all_time long, trans_cancel_time long, is_auto_renew_count long, "
-              "last_transaction_date date")
-    if not path_exists(spark, table):
-        return spark.createDataFrame([], schema)
-    columns = [column.split()[0] for column in schema.split(", ")]
-    return spark.read.schema(schema).parquet(table).select(*columns)
+    return counts_table(spark, table).read()

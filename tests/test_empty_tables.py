@@ -3,7 +3,7 @@
 import pyarrow.parquet as pq
 import pytest
 
-from lapse.plans import backtest, drift_jobs, ingest_jobs, model_jobs, stream_jobs
+from lapse.plans import backtest, drift_jobs, ingest_jobs, membership_jobs, model_comparison, model_jobs, stream_jobs
 from lapse.plans.renewal_labels import monthly_churn_labels
 
 from .helpers import TABLES
@@ -12,7 +12,8 @@ JOBS = {job.__name__: job for job in (
     model_jobs.churn_scores, model_jobs.train_churn_model, model_jobs.learning_curve, model_jobs.feature_importance,
     model_jobs.bagged_churn_scores, model_jobs.drop_correlated_features, ingest_jobs.partition_payments_by_user,
     ingest_jobs.feature_backfill, stream_jobs.stream_transaction_counts, monthly_churn_labels,
-    backtest.previous_month_backtest, drift_jobs.feature_drift)}
+    stream_jobs.stream_monthly_listening, membership_jobs.membership_periods, membership_jobs.retention_by_start_month,
+    membership_jobs.label_audit, model_comparison.score_calibration, backtest.previous_month_backtest, drift_jobs.feature_drift)}
 ROWS = {"drop_correlated_features": 54, "feature_backfill": 10, "feature_drift": 218}
 
 

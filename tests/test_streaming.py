@@ -1,9 +1,10 @@
-"""Running payment counts from a stream: late and repeated records, and restarts."""
+"""Running results from streams: late and repeated rows, restarts, and the table that holds them."""
 
 import pyarrow.parquet as pq
 
 from lapse.plans import stream_jobs, stream_jobs_sql
 from lapse.streaming import payment_counts as S
+from lapse.streaming.change_table import ChangeTable
 from tests.helpers import assert_same_rows, duckdb_with_tables, same_rows
 
 
@@ -34,3 +35,38 @@ def test_restart_neither_loses_nor_double_counts(spark, sf001, tmp_path):
     expected = duckdb_with_tables(sf001).execute(stream_jobs_sql.STREAM_TRANSACTION_COUNTS_SQL).fetchall()
     missing, extra = same_rows(got, expected)
     assert not missing and not extra
+
+
+def test_monthly_listening_takes_deliveries_in_any_order(spark, sf001, tmp_path):
+    sql = stream_jobs_sql.STREAM_MONTHLY_LISTENING_SQL
+    assert assert_same_rows(stream_jobs.stream_monthly_listening(spark, sf001), duckdb_with_tables(sf001), sql) > 0
+    logs = pq.read_table(f"{sf001}/user_logs.parquet")
+    half = logs.num_rows // 2
+    folder, out = tmp_path / "user_logs.parquet", str(tmp_path / "out")
+    folder.mkdir()
+    pq.write_table(logs.slice(half), folder / "first.parquet")
+    stream_jobs.stream_monthly_listening(spark, str(tmp_path), out)
+    # The earlier half comes late and brings some rows again.
+    pq.write_table(logs.slice(0, half + 500), folder / "second.parquet")
+    got = stream_jobs.stream_monthly_listening(spark, str(tmp_path), out)
+    assert assert_same_rows(got, duckdb_with_tables(sf001), sql) > 0
+
+
+def test_changes_are_merged_and_replays_ignored(spark, tmp_path):
+    def opened():
+        return ChangeTable(spark, str(tmp_path / "table"), "id long, value string", ["id"], fanout=3)
+
+    table, expected = opened(), {}
+    assert table.read().count() == 0
+    for batch in range(11):
+        changed = {k: f"{batch}-{k}" if k % 4 else None for k in range(batch % 3, 20, batch + 1)}
+        rows = spark.createDataFrame(list(changed.items()), "id long, value string")
+        table.apply(rows, batch)
+        expected |= changed
+        table = opened() if batch == 6 else table  # a writer that starts again goes on with the stored runs
+        table.apply(rows.withColumn("value", rows.id.cast("string")), batch)  # already taken in
+        assert {r.id: r.value for r in table.read().collect()} == expected
+    assert [(r.level, r.first, r.last) for r in table.runs()] == [(2, 0, 8), (0, 9, 9), (0, 10, 10)]
+    # A run that was never finished counts for nothing.
+    (tmp_path / "table" / "0-11-11-halfway").mkdir()
+    assert {r.id: r.value for r in opened().read().collect()} == expected
