@@ -1,7 +1,8 @@
 """Document fingerprints as Merkle trees, in DataFrame expressions only.
 
-A text's sections (parted by blank lines) hold paragraphs (lines), and these hold blocks of eight
-words. A block's hash covers its characters, every other node's the hashes below it, so equal roots
+A text's sections (parted by blank lines) hold paragraphs (lines), and these hold blocks of a few
+words. Blocks end where their words say so, not after a fixed count, so an inserted or missing word
+changes the block around it and leaves those behind it alike. A block's hash covers its characters, every other node's the hashes below it, so equal roots
 mean equal texts, and unequal branches lead to what was edited.
 """
 
@@ -10,8 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Up to eight words with the spaces behind them; together the matches cover the whole line.
-BLOCK = r"(?:[^ ]+ ?| ){1,8}"
+# A block ends behind a word with one of these last characters (every eighth or so in languages with
+# Latin letters), at the latest after 16 words. Together the matches cover the whole line.
+_WORD = r"(?:[^ ]++ ?+| )"
+BLOCK = _WORD + r"{1,16}?(?:(?<=[dlo.!?] )|\z)|" + _WORD + "{16}"
 
 
 def _node(parts: Column) -> Column:
@@ -51,3 +54,10 @@ def edited_paragraphs(tree: Column, other: Column) -> Column:
     the roots are equal."""
     places = F.transform(tree["paragraphs"], lambda p, i: F.when(~F.array_contains(other["paragraphs"], p), i))
     return F.when(tree["root"] == other["root"], F.array().cast("array<int>")).otherwise(F.array_compact(places))
+
+
+def first_edit(tree: Column, other: Column) -> Column:
+    """The place (from 0) of the first paragraph that differs between two trees, also where only one of
+    them has it; null when none does."""
+    same = F.zip_with(tree["paragraphs"], other["paragraphs"], lambda a, b: a.eqNullSafe(b))
+    return F.nullif(F.array_position(same, False), F.lit(0).cast("long")) - 1

@@ -15,44 +15,53 @@ from pyspark.sql import types as T
 
 # One of these terms in a URL is enough to reject it.
 STRICT = (
-    "camgirl", "camgirls", "casino", "casinos", "cialis", "escort", "escorts", "fetish", "hentai", "jackpot", "malware",
-    "milf", "nsfw", "nude", "nudes", "onlinecasino", "phishing", "poker", "porn", "porno", "roulette", "sexcam", "slots",
-    "spam", "sportsbook", "tramadol", "viagra", "warez", "xanax", "xxx",
+    "camgirl", "camgirls", "casino", "casinos", "cialis", "escorts", "hentai", "milf", "nsfw", "nudes", "onlinecasino", "poker", "porn",
+    "porno", "sexcam", "sportsbook", "tramadol", "viagra", "warez", "xanax", "xxx",
 )
+# People also write about these, so they reject a site that is named after them, and count as soft elsewhere.
+TOPICS = ("escort", "fetish", "jackpot", "malware", "phishing", "roulette", "slots", "spam")
 # These are harmless alone; several different ones in one URL are not.
 SOFT = (
-    "ad", "adult", "ads", "affiliate", "bet", "bets", "betting", "bonus", "cam", "cams", "cash", "cheap", "click", "clicks",
-    "coupon", "crack", "dating", "deal", "deals", "discount", "download", "farm", "free", "gambling", "girls", "hot", "keygen",
-    "loan", "loans", "lottery", "meds", "pharmacy", "pill", "pills", "popup", "prize", "promo", "replica", "rx", "serial",
-    "sex", "sexy", "torrent", "torrents", "track", "tracker", "tracking", "win", "winner", "x",
+    "ads", "adserver", "adult", "affiliate", "bets", "betting", "cheap", "clickbait", "dating", "free", "gambling", "keygen",
+    "lottery", "meds", "nude", "pills", "popunder", "popup", "replica", "rx", "sex", "sexy", "torrent", "torrents", "track", "tracker", "tracking", "x",
 )
+# Names of sites join words without a sign, so there a long strict term may also begin or end a longer word.
+JOINED = 6
+
+_HOST = re.compile(r"(?:[^/?#]*://)?([^/?#]*)")
 
 
 @lru_cache(maxsize=4)
-def _automaton(strict: tuple[str, ...], soft: tuple[str, ...]) -> ahocorasick.Automaton:
+def _automaton(strict: tuple[str, ...], soft: tuple[str, ...], topics: tuple[str, ...]) -> ahocorasick.Automaton:
     terms = ahocorasick.Automaton()
-    for term in soft:
-        terms.add_word(term, (term, False))
-    for term in strict:
-        terms.add_word(term, (term, True))
+    for kind, words in (("soft", soft), ("topic", topics), ("strict", strict)):
+        for term in words:
+            terms.add_word(term, (term, kind))
     terms.make_automaton()
     return terms
 
 
-def term_hits(url: str, strict: tuple[str, ...] = STRICT, soft: tuple[str, ...] = SOFT) -> tuple[int, int]:
+def term_hits(url: str, strict: tuple[str, ...] = STRICT, soft: tuple[str, ...] = SOFT, topics: tuple[str, ...] = TOPICS) -> tuple[int, int]:
     """How many different strict and soft terms a URL holds as whole words: no letter or digit may
     stand directly before or after a term. Percent-encoded characters count as what they stand for.
-    Soft terms of one letter don't count in the query string and fragment, where ``ref=x`` is common."""
-    parameters = re.search("[?#]|$", url).start()
-    address = unquote(url[:parameters]).lower()
+
+    In the host name, topics are strict terms, and strict terms of six letters or more need a boundary on
+    one side only. Elsewhere topics are soft. Soft terms of one letter don't count in the query string
+    and fragment, where ``ref=x`` is common.
+    """
+    host_end = _HOST.match(url).end()
+    host = unquote(url[:host_end]).lower()
+    parameters = re.compile("[?#]|$").search(url, host_end).start()
+    address = host + unquote(url[host_end:parameters]).lower()
     url = address + unquote(url[parameters:]).lower()
-    found = set()
-    for end, (term, is_strict) in _automaton(strict, soft).iter(url):
-        start = end - len(term) + 1
-        if not (start and url[start - 1].isalnum()) and not url[end + 1:end + 2].isalnum():
-            if is_strict or len(term) > 1 or end < len(address):
-                found.add((term, is_strict))
-    n_strict = sum(is_strict for _, is_strict in found)
+    found: dict[str, bool] = {}
+    for end, (term, kind) in _automaton(strict, soft, topics).iter(url):
+        start, in_host = end - len(term) + 1, end < len(host)
+        joined = (start > 0 and url[start - 1].isalnum()) + url[end + 1:end + 2].isalnum()
+        if joined > (in_host and kind == "strict" and len(term) >= JOINED) or (len(term) == 1 and end >= len(address)):
+            continue
+        found[term] = found.get(term, False) or kind == "strict" or (kind == "topic" and in_host)
+    n_strict = sum(found.values())
     return n_strict, len(found) - n_strict
 
 
@@ -62,7 +71,7 @@ def _fits(host: Column, path: Column, prefix: str) -> Column:
 
 
 def judge_urls(pages: DataFrame, rules: Iterable[tuple[str, str]] = (), url: str = "url", soft_hits: int = 2,
-               strict: tuple[str, ...] = STRICT, soft: tuple[str, ...] = SOFT) -> DataFrame:
+               strict: tuple[str, ...] = STRICT, soft: tuple[str, ...] = SOFT, topics: tuple[str, ...] = TOPICS) -> DataFrame:
     """Allows or blocks every URL.
 
     ``rules`` is a short list of (allow or block, prefix) with prefixes like ``example.com/en/``.
@@ -89,7 +98,7 @@ def judge_urls(pages: DataFrame, rules: Iterable[tuple[str, str]] = (), url: str
 
     @F.pandas_udf(kind)
     def count(urls: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([term_hits(u, strict, soft) if u else (0, 0) for u in urls], columns=["strict", "soft"])
+        return pd.DataFrame([term_hits(u, strict, soft, topics) if u else (0, 0) for u in urls], columns=["strict", "soft"])
 
     rows = rows.withColumn("_hits", count(F.when(F.col("rule").isNull(), F.col("_page").getField(url))))
     suspicious = (F.col("_hits.strict") > 0) | (F.col("_hits.soft") >= soft_hits)

@@ -84,3 +84,14 @@ def test_urls(spark):
         assert (row.host, row.path, row.rule, row.verdict) == urls[row.url] and row.other == "kept"
     assert judge_urls(pages.limit(0), rules).count() == 0
     assert term_hits("http://casino-1.org/freedom/free/free/adult") == (1, 2)
+
+
+def test_ordinary_urls_are_allowed_and_joined_names_found():
+    # Addresses made up for the test.
+    ordinary = ["http://gnu.org/download/free", "http://clinic.org/time-slots", "http://blog.org/how-to-avoid-phishing",
+                "http://specialist.org/", "http://shop.org/deals/cash-back?ref=x", "http://town.org/farm/track", "http://x.com/adults",
+                "http://news.org/a-history-of-roulette", "", "://", "http://"]
+    suspicious = ["http://bestcasinos.org/", "casino-win.example.com/en/1", "http://site.org/search?q=porn", "https://spam-farm.org/a",
+                  "http://a.org/adult/dating", "http://a.org/%70orn", "http://blog.org/roulette/betting", "http://cheap-pills.org/"]
+    assert [u for u in ordinary if (hits := term_hits(u))[0] or hits[1] > 1] == []
+    assert [u for u in suspicious if not (hits := term_hits(u))[0] and hits[1] < 2] == []

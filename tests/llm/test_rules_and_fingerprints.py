@@ -4,7 +4,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from lapse.llm.fingerprints import edited_paragraphs, fingerprint, likeness, merkle_tree
+from lapse.llm.fingerprints import BLOCK, edited_paragraphs, fingerprint, first_edit, likeness, merkle_tree
 from lapse.llm.quality_rules import References, apply_quality_rules
 
 from .texts import documents, odd_texts, sentence
@@ -69,3 +69,18 @@ def test_equal_roots_mean_equal_texts_and_branches_locate_edits(spark):
     assert by_text[base].near == 1 and by_text[base].edits == []
     assert by_text[changed].edits == [1] and 0.7 < by_text[changed].near < 1
     assert by_text[""].near == by_text["word"].near == 0
+
+
+def test_an_inserted_word_leaves_most_blocks_alike(spark):
+    rng = random.Random(4)
+    line = sentence(rng, 800)
+    texts = [line, "inserted " + line, line + "\nmore", "a  b" * 40 + " ", "word " * 40, "x" * 50_000]
+    trees = documents(spark, texts).select("doc_id", "text", merkle_tree("text").alias("tree"))
+    base = trees.where("doc_id = 0").select(F.col("tree").alias("base"))
+    rows = trees.crossJoin(base).select("doc_id", likeness(F.col("tree"), F.col("base")).alias("near"),
+                                        first_edit(F.col("tree"), F.col("base")).alias("edit")).orderBy("doc_id").collect()
+    assert rows[1].near > 0.9 and rows[2].near > 0.9
+    assert [r.edit for r in rows[:3]] == [None, 0, 1]
+    # Blocks leave out no character.
+    joined = trees.select("text", F.array_join(F.regexp_extract_all("text", F.lit(BLOCK), F.lit(0)), "").alias("joined"))
+    assert all(r.text == r.joined for r in joined.where("doc_id != 2").collect())
