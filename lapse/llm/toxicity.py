@@ -206,8 +206,10 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, labelled: int = LABELLED)
     labelled texts of both kinds every score is 0.
     """
     rows = docs.drop("score", "predicted")
-    # Copies of one text would make all its words look like terms.
-    sample = staged(labelled_texts(docs, labels, "toxic", labelled).dropDuplicates(["text"]), "labelled")
+    # Copies of one text would make all its words look like terms. Where they are labelled differently,
+    # the more frequent label counts, and toxic if both are as frequent.
+    label = (F.avg("label") >= 0.5).cast("int").alias("label")
+    sample = staged(labelled_texts(docs, labels, "toxic", labelled).groupBy("text").agg(label), "labelled")
     weights, correct = learn_terms(sample)
     if not weights:
         return rows.withColumns({"score": F.lit(0.0), "predicted": F.lit(0)})

@@ -107,3 +107,14 @@ def test_top_threshold_is_the_kth_value(spark):
     table = spark.createDataFrame([(x,) for x in draws], "draw double")
     for k in (1, 7, 2_500, 4_999):
         assert top_threshold(table, k) == sorted(draws, reverse=True)[k - 1]
+
+
+def test_copies_with_different_labels_count_by_majority(spark):
+    # Made-up texts; three of four copies of each hold its true label.
+    texts = [f"harmless words number{i}" + " zorglub quaxler" * (i % 2) for i in range(80)]
+    docs = spark.createDataFrame([(4 * i + c, t) for i, t in enumerate(texts) for c in range(4)], "doc_id long, text string")
+    labels = spark.createDataFrame([(4 * i + c, (i + (c == i % 4)) % 2) for i in range(80) for c in range(4)], "doc_id long, toxic int")
+    rows = score_toxicity(docs, labels).collect()
+    assert all(r.predicted == r.doc_id // 4 % 2 for r in rows)
+    again = score_toxicity(docs.orderBy("text").repartition(7), labels).collect()
+    assert {r.doc_id: round(r.score, 9) for r in again} == {r.doc_id: round(r.score, 9) for r in rows}
