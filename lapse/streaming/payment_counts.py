@@ -25,22 +25,27 @@ KEY = "msno"
 COUNTS = ("msno string, trans_all_time long, trans_cancel_time long, is_auto_renew_count long, "
           "last_transaction_date date")
 
+# Each batch opens and commits every partition of the state, however little it brings, so small files
+# are taken in together, up to this size.
+BATCH_BYTES = 1 << 30
+
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def file_stream(spark: SparkSession, folder: str, schema: StructType, glob: str | None = None,
-                max_files_per_trigger: int = 1) -> DataFrame:
-    """Rows read as a stream from the Parquet files arriving in ``folder``."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+                batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """Rows read as a stream from the Parquet files arriving in ``folder``, in batches of whole files
+    that hold at most ``batch_bytes`` together (a larger file is a batch of its own)."""
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     return reader.parquet(folder)
 
 
 def payment_stream(spark: SparkSession, folder: str, glob: str | None = None,
-                   max_files_per_trigger: int = 1) -> DataFrame:
+                   batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Payment records read as a stream from the files arriving in ``folder``."""
-    return file_stream(spark, folder, PAYMENTS, glob, max_files_per_trigger)
+    return file_stream(spark, folder, PAYMENTS, glob, batch_bytes)
 
 
 def running_counts(records: DataFrame) -> DataFrame:

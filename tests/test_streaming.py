@@ -52,6 +52,25 @@ def test_monthly_listening_takes_deliveries_in_any_order(spark, sf001, tmp_path)
     assert assert_same_rows(got, duckdb_with_tables(sf001), sql) > 0
 
 
+def test_small_files_share_a_batch(spark, sf001, tmp_path):
+    payments = pq.read_table(f"{sf001}/payments.parquet")
+    folder, rows = tmp_path / "landing", -(-payments.num_rows // 6)
+    folder.mkdir()
+    for i in range(6):
+        pq.write_table(payments.slice(i * rows, rows), folder / f"part-{i}.parquet")
+
+    def batches(name, **options):
+        out = str(tmp_path / name)
+        records = S.payment_stream(spark, str(folder), **options)
+        S.start_running_counts(spark, records, out, f"{out}-checkpoint").awaitTermination()
+        expected = duckdb_with_tables(sf001).execute(stream_jobs_sql.STREAM_TRANSACTION_COUNTS_SQL).fetchall()
+        assert same_rows(S.read_counts(spark, out).collect(), expected) == ([], [])
+        return S.counts_table(spark, out).runs()[-1].last + 1
+
+    assert batches("together") == 1
+    assert batches("apart", batch_bytes=1) == 6
+
+
 def test_changes_are_merged_and_replays_ignored(spark, tmp_path):
     def opened():
         return ChangeTable(spark, str(tmp_path / "table"), "id long, value string", ["id"], fanout=3)
