@@ -50,11 +50,17 @@ def payments_as_of(payments: DataFrame, cutoff) -> DataFrame:
     return typed_payments(raw).where(F.col("transaction_date") <= F.lit(t))
 
 
-def distinct_records(payments: DataFrame) -> DataFrame:
-    """One row per source record. Copies repeat ``seq`` and every value, so ``(msno, seq)``
-    keys a record; hashing on ``msno`` alone lets the later per-user window and aggregate
-    reuse this shuffle."""
-    return payments.repartition(KEY).dropDuplicates([KEY, "seq"])
+# Events that one task should hold at most on average. Sorting them and gathering their neighbours
+# takes about 3 KB of memory each.
+EVENTS_PER_TASK = 200_000
+
+
+def distinct_records(payments: DataFrame, rows: int) -> DataFrame:
+    """One row per source record, dealt out so that tasks stay small however many ``rows`` there are.
+    Copies repeat ``seq`` and every value, so ``(msno, seq)`` keys a record; hashing on ``msno`` alone
+    lets the later per-user window and aggregate reuse this shuffle."""
+    parts = max(payments.sparkSession.sparkContext.defaultParallelism, -(-rows // EVENTS_PER_TASK))
+    return payments.repartition(parts, KEY).dropDuplicates([KEY, "seq"])
 
 
 def payment_events(payments: DataFrame, cutoff) -> DataFrame:
@@ -385,11 +391,12 @@ def payment_features(spine: DataFrame, events: DataFrame, families: list[Family]
         per_user = summed(events.dropDuplicates([KEY, "seq"]))
     else:
         heavy, n_heavy = hot_keys(events, KEY, hot_events)
+        rows = events.count()
         if n_heavy == 0:
-            per_user = summed(with_sequence(distinct_records(events)))
+            per_user = summed(with_sequence(distinct_records(events, rows)))
         else:
             heavy = key_filter(heavy, n_heavy)
-            light = distinct_records(events.join(heavy, KEY, "left_anti"))
+            light = distinct_records(events.join(heavy, KEY, "left_anti"), rows)
             light_users = summed(with_sequence(light))
             heavy_rows = events.join(heavy, KEY, "left_semi").dropDuplicates([KEY, "seq"])
             heavy_users = summed(chunked_sequence(heavy_rows))

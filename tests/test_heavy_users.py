@@ -62,3 +62,11 @@ def test_long_heavy_list_is_joined_by_shuffle(spark, sf001, monkeypatch):
         assert assert_same_rows(got, duckdb_with_tables(sf001), statement) > 0
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+
+
+def test_tasks_hold_few_events_however_many_there_are(spark, sf001, monkeypatch):
+    monkeypatch.setattr(P, "EVENTS_PER_TASK", 500)
+    events = P.payment_events(read_table(spark, sf001, "payments"), TRAIN_CUTOFF)
+    rows = events.count()
+    tasks = [n for n in P.distinct_records(events, rows).rdd.mapPartitions(lambda part: [sum(1 for _ in part)]).collect() if n]
+    assert len(tasks) > rows // 1000 and max(tasks) < 2000
