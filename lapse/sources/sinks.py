@@ -34,8 +34,11 @@ def write_predictions(spark: SparkSession, scores: DataFrame, path: str, score_c
 
 def extract_subset(df: DataFrame, ids: DataFrame, path: str, max_rows: int, key: str = "msno") -> DataFrame:
     """Keeps the rows whose key is in ``ids`` and writes them in files of at most
-    ``max_rows`` rows each; returns the kept rows (not yet read back)."""
-    kept = df.join(ids.select(key).distinct(), key, "left_semi")
+    ``max_rows`` rows each; returns the kept rows (not yet read back).
+
+    Tasks hold their share of the ids and pass the rows by, so memory doesn't grow with the rows,
+    not even with those of one very busy user."""
+    kept = df.join(ids.select(key).distinct().hint("shuffle_hash"), key, "left_semi")
     kept.write.mode("overwrite").option("maxRecordsPerFile", max_rows).parquet(path)
     return kept
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from lapse.plans import ingest_jobs, ingest_jobs_sql
 from lapse.plans.families import feature_store, family_params, SPINES
+from lapse.sources import sinks
 from lapse.sources.files import list_files
 from lapse.sources.tables import SchemaMismatch, read_declared
 from lapse.sources.schemas import PAYMENTS
@@ -97,3 +98,17 @@ def test_csv_sources_round_trip(spark, sf001, tmp_path):
     got = read_indexed_csv(spark, indexed, MEMBERS)
     assert got.columns == ["seq"] + [f.name for f in MEMBERS.fields]
     assert got.drop("seq").exceptAll(members).count() == 0
+
+
+def test_extract_never_sorts_the_logs(spark, tmp_path):
+    logs = spark.range(5000).selectExpr("concat('u', id % 50) as msno", "cast(id as int) as num_25")
+    ids = spark.createDataFrame([("u1",), ("u1",), ("u7",), ("absent",)], "msno string")
+    automatic = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        kept = sinks.extract_subset(logs, ids, str(tmp_path / "subset"), 60)
+        plan = kept._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", automatic)
+    assert "ShuffledHashJoin" in plan and "Sort" not in plan
+    assert spark.read.parquet(str(tmp_path / "subset")).count() == 200
