@@ -53,6 +53,23 @@ PRESETS = {
     "alt_cold": Preset(rounds=100, rate=0.05, depth=5, row_sample=0.8, col_sample=1.0, min_child_weight=5),
 }
 
+# Rows that keep a task of a fit busy for longer than it takes to start.
+ROWS_PER_FIT_TASK = 20_000
+
+
+def fitted(preset: Preset, rows: DataFrame, n_rows: int, **options) -> GBTClassificationModel:
+    """A model fitted on the ``n_rows`` rows of ``rows``, dealt out by user.
+
+    Every level of every tree is a job of its own, in which each partition sends statistics of all nodes.
+    So there are no more partitions than cores, and fewer for few rows. All are of equal size, however
+    the rows were stored, and hold the same rows in the same order for the same users, so that
+    the sampling doesn't depend on files.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    parts = max(1, min(cores, -(-n_rows // ROWS_PER_FIT_TASK)))
+    return preset.classifier(**options).fit(rows.repartition(parts, KEY).sortWithinPartitions(KEY, "label"))
+
+
 # Rounds without improvement of the held-out loss after which training stops.
 PATIENCE = 2
 
@@ -143,7 +160,7 @@ def fit_with_early_stop(fit_rows: DataFrame, valid_rows: DataFrame, preset: Pres
     churners, stayers = class_counts(fit_rows)
     if not churners or not stayers:
         return FitResult(None, 0, 0, [], [], constant_share(churners, stayers))
-    full = preset.classifier().fit(fit_rows)
+    full = fitted(preset, fit_rows, churners + stayers)
     if valid_rows.isEmpty():
         return FitResult(full, preset.rounds, preset.rounds, round_losses(full, fit_rows), [])
     train_losses = round_losses(full, fit_rows)
@@ -169,7 +186,7 @@ def fit_or_constant(fit_rows: DataFrame, score_rows: DataFrame, preset: Preset)
     p, n = class_counts(fit_rows)
     if p == 0 or n == 0:
         return score_rows.drop("features").withColumn("score", F.lit(constant_share(p, n)))
-    return score(preset.classifier().fit(fit_rows), score_rows)
+    return score(fitted(preset, fit_rows, p + n), score_rows)
 
 
 def split_importances(spark: SparkSession, model: GBTClassificationModel, features: list[str],

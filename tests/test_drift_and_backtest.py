@@ -104,3 +104,10 @@ def test_scores_without_both_outcomes(vectors):
     one = vectors.where("label = 1")
     assert {r.score for r in early_stopped_scores(one, vectors, "main").collect()} == {1.0}
     assert {r.score for r in early_stopped_scores(one.where(F.lit(False)), vectors, "main").collect()} == {0.5}
+
+
+def test_fit_does_not_depend_on_how_rows_are_stored(spark, vectors):
+    preset = dataclasses.replace(ML.PRESETS["main"], rounds=3, depth=3)
+    n = vectors.count()
+    one, many = (ML.fitted(preset, rows, n) for rows in (vectors.coalesce(1), vectors.repartition(7)))
+    assert one.toDebugString.split("\n", 1)[1] == many.toDebugString.split("\n", 1)[1]
