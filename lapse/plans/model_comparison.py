@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from lapse.operators import scoring as S
 from lapse.operators import selection as FS
 from lapse.plans import model_jobs as J
 from lapse.plans.feature_table import PROFILE_17
-from lapse.session import run_folder
+from lapse.session import run_folder, side_by_side
 
 # Another draw than the one that sets the compared users apart.
 STOPPING_SEED = J.SEED + 1
@@ -83,14 +85,19 @@ def cohort_held_out_log_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     folder = run_folder(spark, "model_comparison")
 
-    unseen, others = _history_users(spark, data_dir, folder)
-    found = [_losses(name, C.HISTORY, early_stopped_scores(others, unseen, name), others) for name in ("main", "alt")]
+    history_unseen, history_others = _history_users(spark, data_dir, folder)
+
+    def early_stopped(name: str) -> DataFrame:
+        return _losses(name, C.HISTORY, early_stopped_scores(history_others, history_unseen, name), history_others)
+
+    def bagged() -> DataFrame:
+        table, features = J.bagged_training_rows(spark, data_dir)
+        unseen, others = _stored(spark, ML.feature_vectors(table, features, J.MISSING), f"{folder}/bagged")
+        return _losses("bagged", C.HISTORY, _bagged(others, unseen), others)
 
-    table, features = J.bagged_training_rows(spark, data_dir)
-    unseen, others = _stored(spark, ML.feature_vectors(table, features, J.MISSING), f"{folder}/bagged")
-    found.append(_losses("bagged", C.HISTORY, _bagged(others, unseen), others))
+    def cold_start() -> DataFrame:
+        unseen, others = _unseen_and_others(J.cold_start_training_rows(spark, data_dir, PROFILE_17))
+        return _losses("cold_start", C.PROFILE_ONLY, ML.fit_or_constant(others, unseen, ML.PRESETS["cold"]), others)
 
-    unseen, others = _unseen_and_others(J.cold_start_training_rows(spark, data_dir, PROFILE_17))
-    cold = ML.fit_or_constant(others, unseen, ML.PRESETS["cold"])
-    found.append(_losses("cold_start", C.PROFILE_ONLY, cold, others))
+    found = side_by_side(spark, partial(early_stopped, "main"), partial(early_stopped, "alt"), bagged, cold_start)
     return found[0].union(found[1]).union(found[2]).union(found[3])

@@ -9,10 +9,9 @@ learner makes its many passes over them.
 from __future__ import annotations
 
 import logging
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -24,12 +23,13 @@ from lapse.operators import sampling as R
 from lapse.operators import scoring as S
 from lapse.operators.members import member_features
 from lapse.operators import selection as FS
+from lapse.plans.backfill import store_missing
 from lapse.plans.cohort_jobs import scoring_cohorts, training_cohorts
-from lapse.plans.families import FEATURE_VERSION, input_state, spine_users, stored_family
-from lapse.plans.feature_table import (BAGGED_FAMILIES, PROFILE_6, PROFILE_17, feature_columns,
+from lapse.plans.families import FEATURE_VERSION, SPINES, input_state, spine_users, stored_family
+from lapse.plans.feature_table import (BAGGED_FAMILIES, MAIN_FAMILIES, PROFILE_6, PROFILE_17, feature_columns,
                                        feature_table, with_labels)
 from lapse.plans.scoring_jobs import carry_forward_baseline
-from lapse.session import run_folder, store_folder
+from lapse.session import run_folder, side_by_side, store_folder
 from lapse.sources.files import is_complete, path_exists
 from lapse.sources.sinks import write_predictions
 from lapse.sources.snapshots import params_key
@@ -49,7 +49,7 @@ def _cohort_users(cohorts: DataFrame, cohort: str) -> DataFrame:
 
 
 # Part of every stored model's key: raise it when the fitting changes.
-MODEL_VERSION = 3
+MODEL_VERSION = 4
 SUMMARY = ("features array<string>, best_round int, last_round int, train_losses array<double>, "
            "valid_losses array<double>, constant double")
 
@@ -143,7 +143,15 @@ def history_scores(spark: SparkSession, data_dir: str, preset: str = "main") ->
     return model.fit.score(rows).select("msno", "score")
 
 
-def _scores_by_cohort(spark: SparkSession, data_dir: str, history: DataFrame, cold: DataFrame) -> DataFrame:
+def _scores_by_cohort(spark: SparkSession, data_dir: str, preset: str, cold_preset: str) -> DataFrame:
+    # One pass over payments and logs serves both lists of users.
+    store_missing(spark, data_dir, SPINES, MAIN_FAMILIES)
+    history, cold = side_by_side(spark, partial(history_scores, spark, data_dir, preset),
+                                 partial(cold_start_scores, spark, data_dir, cold_preset, PROFILE_17))
+    return _routed(spark, data_dir, history, cold)
+
+
+def _routed(spark: SparkSession, data_dir: str, history: DataFrame, cold: DataFrame) -> DataFrame:
     return S.route_by_cohort(scoring_cohorts(spark, data_dir),
                              {C.HISTORY: history, C.PROFILE_ONLY: cold, C.UNKNOWN: 0.5})
 
@@ -162,9 +170,8 @@ def _emit(spark: SparkSession, data_dir: str, job: str, scored: DataFrame, name:
 
 def churn_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main job: scores every user to score and writes the submission and importances."""
+    scored = _scores_by_cohort(spark, data_dir, "main", "cold")
     model = main_model(spark, data_dir, "main")
-    scored = _scores_by_cohort(spark, data_dir, history_scores(spark, data_dir, "main"),
-                               cold_start_scores(spark, data_dir, "cold", PROFILE_17))
     out = _emit(spark, data_dir, "churn_scores", scored,
                 f"main_{len(model.features)}f_{model.fit.best_round}r_rate0.05_depth10")
     importance_file(spark, data_dir, "main")
@@ -173,9 +180,8 @@ def churn_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alt_churn_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main job with the alternative learner settings."""
+    scored = _scores_by_cohort(spark, data_dir, "alt", "alt_cold")
     model = main_model(spark, data_dir, "alt")
-    scored = _scores_by_cohort(spark, data_dir, history_scores(spark, data_dir, "alt"),
-                               cold_start_scores(spark, data_dir, "alt_cold", PROFILE_17))
     return _emit(spark, data_dir, "alt_churn_scores", scored,
                  f"alt_{len(model.features)}f_{model.fit.best_round}r_rate0.02_depth7")
 
@@ -249,7 +255,9 @@ def drop_correlated_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def bagged_churn_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two models on class-rebalanced bags of history users, averaged; a profile model on
     six raw columns for profile-only users; 0.5 for the rest."""
-    models, features, _ = bagged_models(spark, data_dir)
+    store_missing(spark, data_dir, SPINES, BAGGED_FAMILIES)
+    (models, features, _), cold = side_by_side(spark, partial(bagged_models, spark, data_dir),
+                                               partial(cold_start_scores, spark, data_dir, "bagged_cold", PROFILE_6))
     table = feature_table(spark, data_dir, "churn_score", families=BAGGED_FAMILIES, profile=PROFILE_17)
     users = _cohort_users(scoring_cohorts(spark, data_dir), C.HISTORY)
     rows = ML.feature_vectors(table.join(users, "msno", "left_semi"), features, MISSING, keep=("msno",))
@@ -258,9 +266,7 @@ def bagged_churn_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     else:  # the training users have one outcome, or there are none
         known = bagged_training_rows(spark, data_dir)[0].select(F.col("is_churn").alias("label"))
         history = rows.select("msno", F.lit(ML.constant_share(*ML.class_counts(known))).alias("score"))
-    scored = _scores_by_cohort(spark, data_dir, history,
-                               cold_start_scores(spark, data_dir, "bagged_cold", PROFILE_6))
-    return _emit(spark, data_dir, "bagged_churn_scores", scored, f"bagged_{len(features)}f_2x150r_rate0.02_depth7")
+    return _emit(spark, data_dir, "bagged_churn_scores", _routed(spark, data_dir, history, cold), f"bagged_{len(features)}f_2x150r_rate0.02_depth7")
 
 
 def averaged_scores(models, rows: DataFrame) -> DataFrame:
@@ -299,11 +305,9 @@ def fit_bags(fit_rows: DataFrame, n_bags: int = 2) -> list[GBTClassificationMode
     def fit(i: int) -> GBTClassificationModel:
         members = bags.where(F.col("bag") == i).select("msno", "is_churn")
         bag = _class_weights(fit_rows.join(members, ["msno", "is_churn"]), share)
-        return ML.PRESETS["bagged"].classifier(weight_col="weight").fit(bag)
+        return ML.fitted(ML.PRESETS["bagged"], bag, churners + stayers, weight_col="weight")
 
-    # The fits don't depend on each other, and one alone leaves most of a cluster idle.
-    with ThreadPoolExecutor(n_bags) as pool:
-        return list(pool.map(inheritable_thread_target(fit_rows.sparkSession)(fit), range(n_bags)))
+    return side_by_side(fit_rows.sparkSession, *[partial(fit, i) for i in range(n_bags)])
 
 
 def bagged_models(spark: SparkSession, data_dir: str, n_bags: int = 2):
@@ -328,4 +332,7 @@ def score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, deviation and exact quartiles of the scores that each scoring job writes."""
     jobs = {"churn_scores": churn_scores, "alt_churn_scores": alt_churn_scores,
             "bagged_churn_scores": bagged_churn_scores, "carry_forward_baseline": carry_forward_baseline}
-    return S.score_distribution({name: job(spark, data_dir) for name, job in jobs.items()})
+    # The features are stored first, so that the jobs only read them.
+    store_missing(spark, data_dir, SPINES, MAIN_FAMILIES)
+    written = side_by_side(spark, *[partial(job, spark, data_dir) for job in jobs.values()])
+    return S.score_distribution(dict(zip(jobs, written)))
