@@ -18,6 +18,7 @@ from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer, normalizers, pre_tokenizers
@@ -46,8 +47,13 @@ class WordEncoder:
         self.full = Tokenizer.from_str(definition)
         self.plain = Tokenizer.from_str(definition)
         self.plain.normalizer = normalizers.Sequence([])
-        self.plain.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        self.known: dict[bytes, bytes] = {}
+        self.plain.pre_tokenizer = pre_tokenizers.Sequence([
+            pre_tokenizers.Split("\n", "removed"), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+        mark, vocabulary = self.plain.model.end_of_word_suffix, self.plain.get_vocab()
+        self.last = np.zeros(max(vocabulary.values()) + 1, bool)  # the ids that end a word
+        if mark:
+            self.last[[i for token, i in vocabulary.items() if token.endswith(mark)]] = True
+        self.known: dict[str, bytes] = {}
 
     @staticmethod
     def _ids(tokenizer: Tokenizer, words: list[str]) -> dict[str, bytes]:
@@ -57,22 +63,45 @@ class WordEncoder:
         ends = list(accumulate(map(len, ids), initial=0))
         return {w: data[4 * start:4 * end] for w, start, end in zip(words, ends, ends[1:])}
 
-    def _learn(self, new: set[bytes]) -> None:
+    def _letter_ids(self, words: set[str]) -> dict[str, bytes]:
+        """The ids of words of plain letters. They are encoded as lines of one text, since a result for every
+        word takes longer than the encoding, and cut where the vocabulary marks the end of a word."""
+        lines = list(words - {""})
+        ids = np.array(self.plain.encode_batch_fast(["\n".join(lines)], add_special_tokens=False)[0].ids, "<u4")
+        ends = [0, *((np.flatnonzero(self.last[ids]) + 1) * 4).tolist()]
+        if len(ends) <= len(lines):  # not every word's end is marked
+            return self._ids(self.plain, list(words))
+        data = ids.tobytes()
+        return {w: data[start:end] for w, start, end in zip(lines, ends, ends[1:])} | {"": b""}
+
+    def _learn(self, new: list[str]) -> None:
         # A word that isn't plain letters and signs is looked up whole, behind empty letters.
-        parts = [m.groups() if (m := _PLAIN.fullmatch(w)) else ("", w) for w in map(bytes.decode, new)]
-        letters = self._ids(self.plain, list({letters for letters, _ in parts}))
+        parts = [m.groups() if (m := _PLAIN.fullmatch(w)) else ("", w) for w in new]
+        letters = self._letter_ids({letters for letters, _ in parts})
         others = self._ids(self.full, list({other for _, other in parts}))
         self.known.update(zip(new, [letters[a] + others[b] for a, b in parts]))
 
-    def encode(self, texts: list[str]) -> list[bytes]:
+    def encode(self, texts: pa.Array | list[str]) -> list[bytes]:
         # A-Z are lowered first, as the vocabulary does; special tokens keep their spelling.
-        words = [(t.encode() if "<|" in t else t.encode().lower()).split() for t in texts]
-        new = set(chain.from_iterable(words)).difference(self.known)
+        texts = pc.fill_null(pa.array(texts, pa.string()), "")
+        texts = pc.if_else(pc.match_substring(texts, "<|"), texts, pc.ascii_lower(texts))
+        rows = pc.ascii_split_whitespace(texts)
+        words = rows.flatten().dictionary_encode()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        new = [w for w in distinct if w not in self.known]
         if len(self.known) + len(new) > CACHED:
             self.known.clear()
-            new = set(chain.from_iterable(words))
+            new = distinct
         self._learn(new)
-        return [b"".join(map(self.known.__getitem__, row)) for row in words]
+        # The ids of the distinct words stand in a row, from where every word takes its own.
+        own = [self.known[w] for w in distinct]
+        ids, ends = np.frombuffer(b"".join(own), "<u4"), np.cumsum([0, *map(len, own)]) // 4
+        word = words.indices.to_numpy()
+        until = np.concatenate([[0], np.cumsum(np.diff(ends)[word])])
+        taken = np.arange(until[-1]) + np.repeat(ends[word] - until[:-1], np.diff(until))
+        data = ids[taken].tobytes()
+        cuts = (4 * until[rows.offsets.to_numpy() - rows.offsets[0].as_py()]).tolist()
+        return [data[start:end] for start, end in zip(cuts, cuts[1:])]
 
 
 @lru_cache(maxsize=1)
@@ -182,8 +211,7 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, end_id: int =
         encoder, packer = _encoder(definition.value), TierPacker(TaskContext.get().partitionId())
         for batch in batches:
             for part in slices(batch, "text"):
-                texts = [t or "" for t in part.column("text").to_pylist()]
-                for doc_id, ids in zip(part.column("doc_id").to_pylist(), encoder.encode(texts)):
+                for doc_id, ids in zip(part.column("doc_id").to_pylist(), encoder.encode(part.column("text"))):
                     packer.add(doc_id, ids + end)
                 yield rows(packer)
         packer.pack(last=True)

@@ -56,6 +56,29 @@ def test_remembered_words_are_forgotten_safely(vocabulary, monkeypatch):
     assert encoder.encode(["one two three four", "five six"]) == first
 
 
+def test_plain_words_are_encoded_as_one_text(vocabulary):
+    class Counted:
+        def __init__(self, tokenizer):
+            self.tokenizer, self.results = tokenizer, 0
+
+        def encode_batch_fast(self, texts, **options):
+            self.results += len(texts)
+            return self.tokenizer.encode_batch_fast(texts, **options)
+
+    with open(vocabulary, encoding="utf-8") as file:
+        definition = file.read()
+    texts = ["unquestionably zzyzxq, a straße", "one Two (3) three!", "", "...", " \t", "a<|endoftext|>B <|ENDOFTEXT|>"]
+    expected = [np.array(e.ids, "<u4").tobytes() for e in Tokenizer.from_str(definition).encode_batch(texts, add_special_tokens=False)]
+    encoder = WordEncoder(definition)
+    encoder.plain = Counted(encoder.plain)
+    assert encoder.encode(texts) == expected
+    assert encoder.plain.results == 1
+    # A vocabulary that doesn't mark where words end gives the same ids.
+    encoder = WordEncoder(definition)
+    encoder.last[:] = False
+    assert encoder.encode(texts) == expected
+
+
 def test_urls(spark):
     rules = (("allow", "com/"), ("block", "site.com/en/"), ("allow", "www.site.com/en/"))
     urls = {
