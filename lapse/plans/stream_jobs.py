@@ -8,8 +8,8 @@ from lapse.session import run_folder
 from lapse.sources.files import is_folder
 from lapse.sources.schemas import TABLES
 from lapse.sources.tables import table_path
-from lapse.streaming import monthly_listening as L
 from lapse.streaming import payment_counts as S
+from lapse.streaming.monthly_listening import MonthlyListening
 
 
 def _arriving(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -33,7 +33,6 @@ def stream_monthly_listening(spark: SparkSession, data_dir: str, out_dir: str |
     """Reads the usage logs as a stream until everything available is processed, keeps every user's
     monthly totals in a table, and returns that table. A later call with the same ``out_dir`` reads
     only the files that arrived since."""
-    out_dir = out_dir or run_folder(spark, "stream_monthly_listening")
-    table = L.totals_table(spark, f"{out_dir}/table")
-    S.keep_current(L.monthly_totals(_arriving(spark, data_dir, "user_logs")), table, f"{out_dir}/checkpoint").awaitTermination()
-    return table.read()
+    listening = MonthlyListening(spark, out_dir or run_folder(spark, "stream_monthly_listening"))
+    listening.follow(_arriving(spark, data_dir, "user_logs")).awaitTermination()
+    return listening.read()

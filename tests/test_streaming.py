@@ -4,7 +4,9 @@ import pyarrow.parquet as pq
 
 from lapse.plans import stream_jobs, stream_jobs_sql
 from lapse.streaming import payment_counts as S
+from lapse.sources.schemas import USER_LOGS
 from lapse.streaming.change_table import ChangeTable
+from lapse.streaming.monthly_listening import MonthlyListening
 from tests.helpers import assert_same_rows, duckdb_with_tables, same_rows
 
 
@@ -52,6 +54,29 @@ def test_monthly_listening_takes_deliveries_in_any_order(spark, sf001, tmp_path)
     assert assert_same_rows(got, duckdb_with_tables(sf001), sql) > 0
 
 
+def test_monthly_listening_adds_only_what_is_new(spark, tmp_path):
+    def logs(*rows):
+        return spark.createDataFrame([(user, date, 0, 0, 0, 1, plays, 1, 0.1) for user, date, plays in rows], USER_LOGS)
+
+    listening = MonthlyListening(spark, str(tmp_path / "out"))
+    listening.add(logs(("a", 20170105, 3), ("a", 20170105, 3), ("b", 20161231, 1)), 0)
+    second = logs(("a", 20170105, 3), ("a", 20170105, 4), ("a", 20170131, 2), ("b", 20170230, 9))
+    # The writer stops after the new rows were stored and before they were added, and starts again.
+    listening.counted.apply(second.where("date = 20170131 or num_100 = 4"), 1)
+    for _ in range(2):
+        listening.add(second, 1)
+    listening.add(logs(("b", 20161231, 1), ("b", 20161201, 5)), 2)
+    got = {(r.msno, str(r.month)): (r.days, r.plays, r.full_plays, round(r.total_secs, 9)) for r in listening.read().collect()}
+    assert got == {("a", "2017-01-01"): (2, 12, 9, 0.3), ("b", "2016-12-01"): (2, 8, 6, 0.2)}
+
+
+def test_monthly_listening_keeps_no_rows_in_a_state_store(spark, sf001, tmp_path):
+    logs = S.file_stream(spark, sf001, USER_LOGS, glob="user_logs.parquet")
+    query = MonthlyListening(spark, str(tmp_path / "out")).follow(logs)
+    query.awaitTermination()
+    assert query.recentProgress and not any(p["stateOperators"] for p in query.recentProgress)
+
+
 def test_small_files_share_a_batch(spark, sf001, tmp_path):
     payments = pq.read_table(f"{sf001}/payments.parquet")
     folder, rows = tmp_path / "landing", -(-payments.num_rows // 6)
