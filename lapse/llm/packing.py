@@ -9,6 +9,7 @@ are exactly full but at most one per task.
 
 from __future__ import annotations
 
+import ctypes
 import os
 import re
 from bisect import bisect_left, bisect_right, insort
@@ -45,7 +46,7 @@ class WordEncoder:
 
     def __init__(self, definition: str):
         self.full = Tokenizer.from_str(definition)
-        self.plain = Tokenizer.from_str(definition)
+        self.plain = Tokenizer(self.full.model)  # both use one vocabulary in memory
         self.plain.normalizer = normalizers.Sequence([])
         self.plain.pre_tokenizer = pre_tokenizers.Sequence([
             pre_tokenizers.Split("\n", "removed"), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
@@ -103,6 +104,15 @@ class WordEncoder:
         cuts = (4 * until[rows.offsets.to_numpy() - rows.offsets[0].as_py()]).tolist()
         return [data[start:end] for start, end in zip(cuts, cuts[1:])]
 
+    def forget(self) -> None:
+        """Forgets all words and returns their memory to the system. Both Arrow and the C library would keep
+        it, and Spark's idle workers stay while other jobs run."""
+        self.known.clear()
+        pa.default_memory_pool().release_unused()
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # not every C library has it
+        if trim:
+            trim(0)
+
 
 @lru_cache(maxsize=1)
 def _encoder(definition: str) -> WordEncoder:
@@ -216,6 +226,6 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, end_id: int =
                 yield rows(packer)
         packer.pack(last=True)
         yield rows(packer)
-        encoder.known.clear()  # an idle worker keeps no words
+        encoder.forget()
 
     return docs.select("doc_id", "text").mapInArrow(pack, PIECES)

@@ -118,3 +118,21 @@ def test_ordinary_urls_are_allowed_and_joined_names_found():
                   "http://a.org/adult/dating", "http://a.org/%70orn", "http://blog.org/roulette/betting", "http://cheap-pills.org/"]
     assert [u for u in ordinary if (hits := term_hits(u))[0] or hits[1] > 1] == []
     assert [u for u in suspicious if not (hits := term_hits(u))[0] and hits[1] < 2] == []
+
+
+def test_encoder_returns_the_memory_of_its_words(vocabulary):
+    """An idle worker that kept it would burden every later job."""
+    with open(vocabulary, encoding="utf-8") as file:
+        encoder = WordEncoder(file.read())
+
+    def megabytes():
+        with open("/proc/self/statm") as file:
+            return int(file.read().split()[1]) * os.sysconf("SC_PAGE_SIZE") / 2**20
+
+    before = megabytes()
+    for start in range(0, 300_000, 10_000):  # made-up words
+        encoder.encode([" ".join(f"w{i:x}q{i * 7919:x}" for i in range(start + j, start + j + 100)) for j in range(0, 10_000, 100)])
+    grown = megabytes() - before
+    encoder.forget()
+    kept = megabytes() - before
+    assert not encoder.known and kept < grown / 2
