@@ -3,49 +3,61 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from functools import partial
 
+import pyarrow as pa
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.stat import Correlation
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+NAN = float("nan")
+
+
 def dominated_features(df: DataFrame, features: list[str], threshold: float = 0.8,
                        max_distinct: int = 8) -> list[str]:
     """Features with at most ``max_distinct`` values (NULL counting as one) of which one
     non-NULL value covers strictly more than ``threshold`` of the rows.
 
-    A first pass estimates each feature's distinct values with HyperLogLog++; only features
-    that may have few values (twice the limit, far beyond the sketch's error at such sizes)
-    are counted exactly, so the exact pass shuffles at most a few dozen pairs per feature.
-    Both passes run over the features in long form, one ``(feature, value)`` row per cell, so
-    each is one small aggregate per feature instead of one very wide row-level aggregate.
+    The rows are read once. Each task counts its values of every feature and gives a feature up
+    once it has seen too many, so it holds and passes on a few counts per feature.
     """
     if not features:
         return []
-    sketch = (_long_form(df, features).groupBy("feature")
-              .agg(F.count("*").alias("rows"), F.approx_count_distinct("value").alias("d")).collect())
-    if not sketch:
-        return []
-    total = sketch[0]["rows"]
-    approx = {r["feature"]: r["d"] for r in sketch}
-    candidates = [f for f in features if approx[f] <= 2 * max_distinct]
-    if not candidates:
-        return []
-    counts = _long_form(df, candidates).groupBy("feature", "value").agg(F.count("*").alias("n"))
-    per_feature = counts.groupBy("feature").agg(
-        F.count("*").alias("values"),
+    wide = df.select(*[F.col(f).cast("double").alias(f"_{i}") for i, f in enumerate(features)])
+    counts = wide.mapInArrow(partial(_count_few_values, max_distinct), "feature int, value double, n long")
+    per_value = counts.groupBy("feature", "value").agg(
+        F.sum("n").alias("n"), F.bool_or(F.col("n").isNull()).alias("many"))
+    per_feature = per_value.groupBy("feature").agg(
+        F.count("*").alias("values"), F.sum("n").alias("rows"), F.bool_or("many").alias("many"),
         F.max(F.when(F.col("value").isNotNull(), F.col("n"))).alias("top"))
-    dropped = per_feature.where((F.col("values") <= max_distinct) & (F.col("top") > F.lit(threshold) * total))
-    names = {r["feature"] for r in dropped.collect()}
-    return [f for f in features if f in names]
+    dropped = per_feature.where(~F.col("many") & (F.col("values") <= max_distinct)
+                                & (F.col("top") > F.lit(threshold) * F.col("rows")))
+    return [features[i] for i in sorted(r["feature"] for r in dropped.collect())]
 
 
-def _long_form(df: DataFrame, features: list[str]) -> DataFrame:
-    """One ``(feature, value)`` row per row and feature, values as DOUBLE."""
-    cells = F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("value"))
-                      for f in features])
-    return df.select(F.explode(cells).alias("e")).select("e.feature", "e.value")
+def _count_few_values(limit: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per column its values and how often each occurs; one row without a count for a column of
+    more than ``limit`` values."""
+    found: dict[int, dict | None] = {}
+    for batch in batches:
+        for i, column in enumerate(batch.columns):
+            seen = found.setdefault(i, {})
+            if seen is None:
+                continue
+            counted = column.value_counts()
+            # Arrow tells 0.0 from -0.0, which are one value here.
+            if len(counted) <= limit + 1:
+                for value, n in zip(counted.field("values").to_pylist(), counted.field("counts").to_pylist()):
+                    value = NAN if value != value else value
+                    seen[value] = seen.get(value, 0) + n
+            if len(counted) > limit + 1 or len(seen) > limit:
+                found[i] = None
+    rows = [(i, value, n) for i, seen in found.items() for value, n in ({None: None} if seen is None else seen).items()]
+    types = {"feature": pa.int32(), "value": pa.float64(), "n": pa.int64()}
+    yield pa.record_batch([pa.array([r[k] for r in rows], kind) for k, kind in enumerate(types.values())], names=list(types))
 
 
 def drop_dominated_features(df: DataFrame, features: list[str], threshold: float = 0.8,

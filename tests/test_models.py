@@ -65,6 +65,24 @@ def test_dominance_filter_matches_brute_force(spark):
     assert expected == ["mostly_null", "at_threshold", "many_values", "continuous"]
 
 
+def test_dominance_filter_reads_rows_once_and_counts_values_over_all_tasks(spark):
+    # Made-up rows in four parts: "spread" has few values in each part and ten in all, "zeros" has
+    # eight only if 0.0 and -0.0 are one, and "nans" has two.
+    read = spark.sparkContext.accumulator(0)
+
+    def row(i):
+        read.add(1)
+        part, k = divmod(i, 100)
+        rare = k >= 90
+        return (float(part * 3 + k % 3 + 1) if rare and part < 3 else 0.0,
+                float(k % 7 + 1) if rare else (-0.0 if k % 2 else 0.0),
+                float("nan") if k < 90 else None)
+
+    df = spark.createDataFrame(spark.sparkContext.parallelize(range(400), 4).map(row), "spread double, zeros double, nans double")
+    assert FS.dominated_features(df, df.columns) == ["zeros", "nans"]
+    assert read.value == 400
+
+
 def test_correlation_filter_matches_brute_force(spark, sf001):
     rows = stored_family(spark, sf001, "transaction_features")
     features = [c for c in rows.columns if c != "msno"]
